@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # ogham space mark, the en quad to hair space block (U+2000-U+200A), narrow no-break space,
 # medium mathematical space and ideographic space. Tabs and other controls are kept.
 EDGE_SPACES = (
-    "   "
+    "\u0020\u00a0\u1680"
     + "".join(chr(cp) for cp in range(0x2000, 0x200B))
-    + "  　"
+    + "\u202f\u205f\u3000"
 )
 
 # Text that the number parser refuses although Java's parser would accept it:
