@@ -12,9 +12,8 @@ All of them avoid moving one key's rows, or the whole input, into a single task:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,36 +51,38 @@ def _partition_offsets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _local_numbers(key: str | None):
-    """A mapInPandas function numbering the rows of each sorted partition from 1.
+def _key_run_numbers(key: str):
+    """A mapInPandas function numbering the rows of each key-sorted partition from 1 per key.
 
-    With ``key`` the numbering restarts whenever the key changes; the running count carries
-    over Arrow batch boundaries within the partition.
+    The numbering restarts whenever the key changes (nulls equal each other) and carries over
+    Arrow batch boundaries within the partition. Everything it uses is defined inside it, so it
+    ships to the executors by value.
     """
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key: object = _NO_KEY
+    def number(batches):
+        import pandas as pd
+
+        last_key = None
+        have_last = False
         running = 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            n = len(pdf)
-            if key is None:
-                local = pd.Series(range(running + 1, running + n + 1), index=pdf.index)
-                running += n
-            else:
-                k = pdf[key]
-                prev = k.shift(1)
-                same = (k == prev) | (k.isna() & prev.isna())
-                first_same = _same_key(k.iloc[0], last_key)
-                same.iloc[0] = first_same
-                run_id = (~same).cumsum()
-                local = pdf.groupby(run_id).cumcount() + 1
-                if first_same:
-                    local = local.where(run_id != 0, local + running)
-                last_run = run_id.iloc[-1]
-                running = int(local[run_id == last_run].iloc[-1])
-                last_key = k.iloc[-1]
+            k = pdf[key]
+            prev = k.shift(1)
+            same = (k == prev) | (k.isna() & prev.isna())
+            first = k.iloc[0]
+            first_same = have_last and (
+                (pd.isna(first) and pd.isna(last_key))
+                or (not pd.isna(first) and not pd.isna(last_key) and first == last_key)
+            )
+            same.iloc[0] = first_same
+            run_id = (~same).cumsum()
+            local = pdf.groupby(run_id).cumcount() + 1
+            if first_same:
+                local = local.where(run_id != 0, local + running)
+            running = int(local.iloc[-1])
+            last_key, have_last = k.iloc[-1], True
             out = pdf.copy()
             out[_LOCAL] = local.astype("int64").values
             yield out
@@ -89,23 +90,6 @@ def _local_numbers(key: str | None):
     return number
 
 
-class _NoKey:
-    pass
-
-
-_NO_KEY = _NoKey()
-
-
-def _same_key(a: object, b: object) -> bool:
-    if b is _NO_KEY:
-        return False
-    if pd.isna(a) and pd.isna(b):
-        return True
-    if pd.isna(a) or pd.isna(b):
-        return False
-    return a == b
-
-
 def _sorted_by_range(df: DataFrame, sort: Sequence[Column], partitions: int) -> DataFrame:
     ordered = df.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
     return ordered.withColumn(_PART, F.spark_partition_id())
@@ -120,14 +104,16 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows from 1 in ``order``; rows equal in ``order`` get consecutive numbers.
 
-    The sort is range partitioned; each partition numbers its rows locally and adds the row
-    count of all earlier partitions, read from a table with one row per partition.
+    The sort is range partitioned, so no task holds more than its share of the rows. Within a
+    sorted partition the monotonically increasing id counts rows in order; each partition then
+    adds the row count of all earlier partitions, read from a table with one row per partition.
     """
     partitions = partitions or _default_partitions(df)
     tagged = _sorted_by_range(df, order, partitions)
-    schema = T.StructType(tagged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    local = tagged.mapInPandas(_local_numbers(None), schema)
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    local = tagged.withColumn(
+        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33) + F.lit(1)
+    )
+    counts = local.groupBy(_PART).agg(F.max(_LOCAL).alias("__n"))
     offsets = _partition_offsets(counts, [])
     joined = local.join(F.broadcast(offsets), _PART, "left")
     return joined.select(
@@ -154,7 +140,7 @@ def rank_within_key(
     sort = [F.col(key).asc_nulls_first(), *order]
     tagged = _sorted_by_range(df, sort, partitions)
     schema = T.StructType(tagged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    local = tagged.mapInPandas(_local_numbers(key), schema)
+    local = tagged.mapInPandas(_key_run_numbers(key), schema)
 
     # The first key of every partition: nulls sort first, so order by (key is not null, key).
     first_keys = tagged.groupBy(_PART).agg(
