@@ -145,3 +145,14 @@ def test_number_rows_matches_a_global_row_number(spark):
     got = number_rows(df, order, "pos", partitions=8).select("id", "pos")
     expected = df.select("id", F.row_number().over(Window.orderBy(*order)).alias("pos"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_rank_within_key_carries_far_future_times(spark):
+    # Epoch milliseconds read as seconds give times near the year 56,000.
+    df = spark.createDataFrame(
+        [("a", 1704067200123), ("a", 1704067200), ("b", 1704067300)], "k string, s bigint"
+    ).select("k", F.timestamp_seconds("s").alias("t"))
+    got = rank_within_key(df, "k", [F.col("t").desc()], name="r", partitions=2)
+    assert sorted((r.k, r.r) for r in got.select("k", "r").collect()) == [("a", 1), ("a", 2), ("b", 1)]
+    years = {r.r: r.y for r in got.where(F.col("k") == "a").select("r", F.year("t").alias("y")).collect()}
+    assert years[1] > 50000 and years[2] == 2024

@@ -184,3 +184,14 @@ def test_stream_processes_each_file_once_across_restarts(spark, landing, tmp_pat
     streamed = S.read_silver(spark, out)
     batch = cleanse(to_bronze(read_landing_text(spark, root, manifest)))
     assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+
+
+def test_concurrent_replaces_of_different_tables(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(store.replace, f"t{i}", spark.range(i + 1)) for i in range(4)]
+        for f in futures:
+            f.result()
+    assert [store.row_count(f"t{i}") for i in range(4)] == [1, 2, 3, 4]

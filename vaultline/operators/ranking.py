@@ -90,6 +90,36 @@ def _key_run_numbers(key: str):
     return number
 
 
+def _plain_times(df: DataFrame):
+    """Date and time columns as plain numbers for a pandas step, and a function restoring them.
+
+    pandas holds times only between the years 1677 and 2262, while Spark's range is far wider
+    (epoch milliseconds read as seconds land near the year 56,000). Integers carry any value.
+    """
+    restores: dict[str, Column] = {}
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.TimestampType):
+            c, back = F.unix_micros(c), F.timestamp_micros(c)
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            c, back = c.cast("string"), c.cast("timestamp_ntz")
+        elif isinstance(f.dataType, T.DateType):
+            c, back = F.unix_date(c), F.date_from_unix_date(c)
+        else:
+            back = None
+        if back is not None:
+            restores[f.name] = back.alias(f.name)
+        cols.append(c.alias(f.name))
+
+    def restore(out: DataFrame) -> DataFrame:
+        if not restores:
+            return out
+        return out.select(*[restores.get(c, F.col(f"`{c}`")) for c in out.columns])
+
+    return (df.select(*cols) if restores else df), restore
+
+
 def _sorted_by_range(df: DataFrame, sort: Sequence[Column], partitions: int) -> DataFrame:
     ordered = df.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
     return ordered.withColumn(_PART, F.spark_partition_id())
@@ -139,8 +169,9 @@ def rank_within_key(
     partitions = partitions or _default_partitions(df)
     sort = [F.col(key).asc_nulls_first(), *order]
     tagged = _sorted_by_range(df, sort, partitions)
-    schema = T.StructType(tagged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    local = tagged.mapInPandas(_key_run_numbers(key), schema)
+    plain, restore = _plain_times(tagged)
+    schema = T.StructType(plain.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
+    local = restore(plain.mapInPandas(_key_run_numbers(key), schema))
 
     # The first key of every partition: nulls sort first, so order by (key is not null, key).
     first_keys = tagged.groupBy(_PART).agg(

@@ -1,7 +1,7 @@
 """Named Parquet tables that are replaced atomically.
 
 Each ``replace`` writes a new version folder and only then records it in a commit log (one small
-Parquet file appended per commit). Readers take the newest committed version, so a failed or
+Parquet folder per commit, so concurrent commits never share a write). Readers take the newest committed version, so a failed or
 interrupted write leaves the previous version readable and a rerun never appends rows. Old
 versions stay in place for the caller to expire.
 """
@@ -33,7 +33,7 @@ class TableStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/{_LOG}")
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{_LOG}")
         except AnalysisException:
             return None
 
@@ -65,7 +65,7 @@ class TableStore:
         commit = self.spark.createDataFrame(
             [(name, version, path)], "table_name STRING, version STRING, path STRING"
         )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{_LOG}/{version}-{name}")
         return path
 
 
