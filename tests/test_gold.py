@@ -9,7 +9,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vaultline.operators.ranking import latest_per_key, number_rows, rank_within_key, top_k
+from vaultline.operators.ranking import _sorted_by_range, latest_per_key, number_rows, rank_within_key, top_k
 from vaultline.plans import gold
 from vaultline.schema import CONTRACT_COLUMNS, SILVER_SCHEMA
 
@@ -134,9 +134,12 @@ def test_rank_within_key_matches_row_number(spark):
 
 def test_rank_within_key_splits_a_hot_key(spark):
     df = _skewed(spark)
+    sort = [F.col("k").asc_nulls_first(), F.col("t").desc()]
+    tagged = _sorted_by_range(df, sort, 16)
+    # The hot key holds 40% of the rows and spreads over several range partitions.
+    assert tagged.where(F.col("k") == "hot").select("__part").distinct().count() >= 4
     got = rank_within_key(df, "k", [F.col("t").desc()], name="r", partitions=16)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    assert got.where(F.col("k") == "hot").agg(F.max("r")).first()[0] == df.where(F.col("k") == "hot").count()
 
 
 def test_number_rows_matches_a_global_row_number(spark):

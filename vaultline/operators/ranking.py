@@ -125,6 +125,17 @@ def _sorted_by_range(df: DataFrame, sort: Sequence[Column], partitions: int) ->
     return ordered.withColumn(_PART, F.spark_partition_id())
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder, so later branches reuse it.
+
+    The checkpoint keeps each partition's rows in order and survives the loss of an executor.
+    Without a checkpoint folder the plan is returned as it is and recomputed per branch.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -168,7 +179,8 @@ def rank_within_key(
     """
     partitions = partitions or _default_partitions(df)
     sort = [F.col(key).asc_nulls_first(), *order]
-    tagged = _sorted_by_range(df, sort, partitions)
+    # Three branches read the sorted partitions; sort once and let every branch read the result.
+    tagged = _materialised(_sorted_by_range(df, sort, partitions))
     plain, restore = _plain_times(tagged)
     schema = T.StructType(plain.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
     local = restore(plain.mapInPandas(_key_run_numbers(key), schema))
