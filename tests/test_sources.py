@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultline.operators import quality as Q
+from vaultline.plans import gold
 from vaultline.plans import refresh as R
 from vaultline.plans.silver import cleanse
 from vaultline.schema import CONTRACT_COLUMNS, MissingColumnsError, to_bronze
@@ -145,6 +146,11 @@ def test_refresh_publishes_gold_and_a_failed_gate_keeps_it(spark, landing, tmp_p
     summary = {r.table_name: (r.row_count, r.refreshed) for r in outcome.summary.collect()}
     assert summary[R.BRONZE] == (5, True) and summary[R.GOLD_TOP][1]
     gold_before = sorted(map(tuple, store.read(R.GOLD_RISK).collect()))
+    silver = store.read(R.SILVER)
+    assert gold_before == sorted(map(tuple, gold.risk_by_region(silver).collect()))
+    assert sorted(map(tuple, store.read(R.GOLD_TOP).collect())) == sorted(
+        map(tuple, gold.top_latest_sales(silver).collect())
+    )
     assert spark.read.parquet(str(tmp_path / "exports" / R.GOLD_RISK)).count() == len(gold_before)
 
     with pytest.raises(R.RefreshBlocked) as info:
