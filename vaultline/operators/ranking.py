@@ -150,7 +150,8 @@ def number_rows(
     adds the row count of all earlier partitions, read from a table with one row per partition.
     """
     partitions = partitions or _default_partitions(df)
-    tagged = _sorted_by_range(df, order, partitions)
+    # The range sort samples its input and two branches read it: compute the input only once.
+    tagged = _sorted_by_range(_materialised(df), order, partitions)
     local = tagged.withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33) + F.lit(1)
     )
