@@ -103,3 +103,47 @@ def test_default_report_agrees_with_single_checks(spark, tables):
     verdict = jobs.gate_verdict(spark, folder).collect()[0]
     assert verdict.passed == all(r.status == "PASS" for r in report)
     assert verdict.failures == [r.position for r in report if r.status != "PASS"]
+
+
+def _suite_metric_sql(kind, column, lo, hi, accepted):
+    """Brute-force DuckDB SQL for one stored check: (metric, passed) over silver."""
+    c = f'"{column}"' if column else None
+    if kind == "not_empty":
+        return "count(*)", "m > 0"
+    if kind == "not_null":
+        return f"count(*) FILTER (WHERE {c} IS NULL)", "m = 0"
+    if kind == "null_fraction":
+        return f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / NULLIF(count(*), 0)", f"m * 100 < {hi}"
+    if kind == "accepted_values":
+        values = ", ".join("'" + v.replace("'", "''") + "'" for v in accepted)
+        return f"count(*) FILTER (WHERE {c} NOT IN ({values}))", "m = 0"
+    if kind == "non_negative":
+        return f"count(*) FILTER (WHERE {c} < 0)", "m = 0"
+    if kind == "range":
+        return f"count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi})", "m = 0"
+    if kind == "mean_between":
+        return f"round(avg({c}), 2)", f"m >= {lo} AND m <= {hi}"
+    raise ValueError(kind)
+
+
+def test_stored_suite_metrics_match_brute_force(spark, tables):
+    folder, con = tables
+    silver_columns = jobs.silver_rows(spark, folder).columns
+    report = {r.check_id: r for r in jobs.suite_report(spark, folder).collect()}
+    for d in spark.read.parquet(f"{folder}/quality_checks.parquet").collect():
+        got = report[d.check_id]
+        if d.column_name is not None and d.column_name not in silver_columns:
+            assert got.status == "ERROR" and got.metric is None
+            continue
+        metric, rule = _suite_metric_sql(d.kind, d.column_name, d.lo, d.hi, d.accepted)
+        m, passed = con.sql(SQL._WITH_SILVER + SQL._check_sql(metric, rule)).fetchall()[0]
+        assert got.metric == pytest.approx(m, abs=1e-12), d.check_id
+        assert got.status == ("PASS" if passed else "FAIL"), d.check_id
+
+
+def test_custom_check_equals_a_direct_maximum(spark, tables):
+    folder, con = tables
+    (row,) = jobs.custom_check(spark, folder).collect()
+    (expected,) = con.sql(SQL._WITH_SILVER + "SELECT max(amount) FROM silver WHERE transaction_type = 'SALE'").fetchall()
+    expected = 0.0 if expected[0] is None else expected[0]
+    assert row.metric == pytest.approx(expected) and row.passed == (expected < 1e9)
