@@ -280,26 +280,50 @@ def _scores_from_row(row, bound: Sequence[tuple[int, Check]]) -> list[Score]:
     return out
 
 
+def _bind_all(
+    df: DataFrame, built: Sequence[tuple[int, Check, Column]], results: dict[int, Score]
+) -> tuple[list[tuple[int, Check]], list[Column]]:
+    """Resolve all metrics in one analysis; if any fails, resolve them one by one.
+
+    Checks that cannot be resolved are recorded in ``results`` as ``ERROR``.
+    """
+    metrics = [m.alias(f"m{i}") for i, (_, _, m) in enumerate(built)]
+    statuses = [_status_column(i, c) for i, (_, c, _) in enumerate(built)]
+    try:
+        df.agg(*metrics).select("*", *statuses).schema
+        return [(p, c) for p, c, _ in built], metrics
+    except Exception:
+        pass
+    bound: list[tuple[int, Check]] = []
+    kept: list[Column] = []
+    for position, check, metric in built:
+        try:
+            _bind(df, check)
+        except Exception as error:
+            results[position] = _unusable(position, check.name, error)
+            continue
+        kept.append(metric.alias(f"m{len(bound)}"))
+        bound.append((position, check))
+    return bound, kept
+
+
 def score(df: DataFrame, checks: Sequence[Check], positions: Sequence[int] | None = None) -> list[Score]:
     """Score every check over ``df`` in one aggregate; errors are isolated per check.
 
-    Each check is first bound on its own (analysis only). All bound metrics then run in a
-    single ``agg`` - one scan, partial aggregation on the executors, one row to the driver.
-    If that job fails at run time, its checks are re-run one by one so a single failing
-    metric cannot sink the others.
+    The metrics are first resolved against ``df`` (analysis only, no job); a check that cannot
+    be resolved is an ``ERROR``. All resolved metrics then run in a single ``agg`` - one scan,
+    partial aggregation on the executors, one row to the driver. If that job fails at run
+    time, its checks are re-run one by one so a single failing metric cannot sink the others.
     """
     positions = list(positions) if positions is not None else list(range(1, len(checks) + 1))
     results: dict[int, Score] = {}
-    bound: list[tuple[int, Check]] = []
-    metrics: list[Column] = []
+    built: list[tuple[int, Check, Column]] = []
     for position, check in zip(positions, checks):
         try:
-            metric = _bind(df, check)
-        except Exception as error:  # an unusable check becomes an ERROR; the rest still run
+            built.append((position, check, check.metric(df).cast("double")))
+        except Exception as error:
             results[position] = _unusable(position, check.name, error)
-            continue
-        metrics.append(metric.alias(f"m{len(bound)}"))
-        bound.append((position, check))
+    bound, metrics = _bind_all(df, built, results)
 
     if bound:
         try:
