@@ -12,6 +12,7 @@ from vaultline.plans import gold
 from vaultline.plans.silver import cleanse
 from vaultline.schema import BRONZE_SCHEMA, CONTRACT_COLUMNS
 
+# Made-up field values for the test, with the kinds of dirt landing files carry.
 _TEXT = st.sampled_from(["", " ", "asia 2", "Europe", "europe1", "12", "　africa", "UNKNOWN", None])
 _NUMBER = st.sampled_from(["1.005", "-0.004", "none", "7e2", "12_345", "NaN", "1,5", " 40 ", "100.004", None])
 _TYPE = st.sampled_from(["sale", " SALE", "purchase", "Scam", "sale ", None])

@@ -201,3 +201,19 @@ def test_concurrent_replaces_of_different_tables(spark, tmp_path):
         for f in futures:
             f.result()
     assert [store.row_count(f"t{i}") for i in range(4)] == [1, 2, 3, 4]
+
+
+def test_command_line_refresh_and_report(spark, landing, tmp_path, capsys):
+    from vaultline.__main__ import main
+
+    root, manifest = landing
+    manifest_path = str(tmp_path / "manifest")
+    spark.createDataFrame(
+        [(m["file_name"], m["delimiter"], m["header"]) for m in manifest],
+        "file_name STRING, delimiter STRING, header ARRAY<STRING>",
+    ).write.parquet(manifest_path)
+    args = ["refresh", "--landing", root, "--manifest", manifest_path, "--store", str(tmp_path / "store"),
+            "--exports", str(tmp_path / "exports")]
+    assert main(args) == 0
+    assert main(["report", "--silver", str(tmp_path / "exports" / "silver")]) == 0
+    assert "PASS" in capsys.readouterr().out
