@@ -1,10 +1,10 @@
 """Command line: run the layered refresh or a quality report as a Spark application.
 
-    spark-submit --py-files vaultline.zip -m vaultline refresh \\
+    spark-submit --py-files vaultline.zip vaultline/__main__.py refresh \\
         --landing /data/landing --manifest /data/landing_files.parquet \\
         --store /shared/warehouse --exports /shared/exports
 
-    spark-submit ... -m vaultline report --silver /shared/exports/silver
+    spark-submit --py-files vaultline.zip vaultline/__main__.py report --silver /shared/exports/silver
 
 ``refresh`` exits with status 2 and prints every failed check when the quality gate blocks the
 gold tables; ``report`` prints the default suite's report for a stored silver table.
