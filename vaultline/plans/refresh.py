@@ -36,15 +36,13 @@ def ingest(spark: SparkSession, landing_root: str, manifest, store: TableStore)
     header lacks a contract column stops the job before anything is written.
     """
     raw = read_landing_text(spark, landing_root, manifest)
-    store.replace(RAW_ARCHIVE, raw)
-    store.replace(BRONZE, to_bronze(store.read(RAW_ARCHIVE)))
-    return store.read(BRONZE)
+    archive = spark.read.parquet(store.replace(RAW_ARCHIVE, raw))
+    return spark.read.parquet(store.replace(BRONZE, to_bronze(archive)))
 
 
 def build_silver(store: TableStore, export_path: str | None = None) -> DataFrame:
     """Cleanse the stored bronze table into silver; optionally export it to a fixed path."""
-    store.replace(SILVER, cleanse(store.read(BRONZE)))
-    silver = store.read(SILVER)
+    silver = store.spark.read.parquet(store.replace(SILVER, cleanse(store.read(BRONZE))))
     if export_path:
         export_parquet(silver, export_path)
     return silver
@@ -53,9 +51,9 @@ def build_silver(store: TableStore, export_path: str | None = None) -> DataFrame
 def _publish(store: TableStore, name: str, df: DataFrame, export_path: str | None) -> None:
     # Gold tables are small summaries: write them as one partition in position order.
     ordered = df.coalesce(1).sortWithinPartitions("position")
-    store.replace(name, ordered)
+    path = store.replace(name, ordered)
     if export_path:
-        export_parquet(store.read(name).coalesce(1).sortWithinPartitions("position"), export_path)
+        export_parquet(store.spark.read.parquet(path).coalesce(1).sortWithinPartitions("position"), export_path)
 
 
 def build_gold(store: TableStore, exports_dir: str | None = None) -> None:
