@@ -25,6 +25,7 @@ def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored check suite: one row per check (kind, column, limits, accepted values)."""
     return spark.read.parquet(f"{tables_dir}/quality_checks.parquet")
 
 
@@ -42,10 +43,12 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contract_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing rows cut to the 13 transaction columns by name; values untouched, extras dropped."""
     return project_contract(landing(spark, tables_dir))
 
 
 def event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's epoch seconds beside the UTC instant they denote."""
     b = bronze_rows(spark, tables_dir)
     return b.select(
         F.col("timestamp").alias("epoch_seconds"), C.epoch_to_timestamp(F.col("timestamp")).alias("event_time")
@@ -53,6 +56,7 @@ def event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trimmed_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both wallet addresses and the IP prefix with Unicode edge spaces removed."""
     b = bronze_rows(spark, tables_dir)
     return b.select(*[C.trim_spaces(F.col(c)).alias(c) for c in ("sending_address", "receiving_address", "ip_prefix")])
 
@@ -61,16 +65,19 @@ CATEGORY_COLUMNS = ("transaction_type", "location_region", "purchase_pattern", "
 
 
 def normalised_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five category columns upper-cased and trimmed."""
     b = bronze_rows(spark, tables_dir)
     return b.select(*[C.upper_trim(F.col(c)).alias(c) for c in CATEGORY_COLUMNS])
 
 
 def cleansed_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region upper-cased, trimmed and stripped of ASCII digits."""
     b = bronze_rows(spark, tables_dir)
     return b.select(C.region_rule(F.col("location_region")).alias("location_region"))
 
 
 def parsed_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk score text beside its parsed value, rounded to two places (bad text is null)."""
     b = bronze_rows(spark, tables_dir)
     return b.select(
         F.col("risk_score").alias("risk_score_raw"), C.parse_rounded(F.col("risk_score")).alias("risk_score")
@@ -78,6 +85,7 @@ def parsed_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filled_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The amount text beside its parsed, rounded value, with missing or bad amounts as 0."""
     b = bronze_rows(spark, tables_dir)
     return b.select(
         F.col("amount").alias("amount_raw"), C.fill_zero(C.parse_rounded(F.col("amount"))).alias("amount")
@@ -85,11 +93,13 @@ def filled_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ip_prefix_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The IP prefix kept as text, never read as a number."""
     b = bronze_rows(spark, tables_dir)
     return b.select(C.to_text(F.col("ip_prefix")).alias("ip_prefix"))
 
 
 def labelled_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-null cleansed region, the empty one shown as UNKNOWN."""
     s = silver_rows(spark, tables_dir)
     return s.where(F.col("location_region").isNotNull()).select(
         C.label_blank(F.col("location_region")).alias("region")
@@ -100,14 +110,17 @@ def labelled_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of silver rows."""
     return silver_rows(spark, tables_dir).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def null_timestamp_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of silver rows without an event time."""
     return silver_rows(spark, tables_dir).agg(F.count_if(F.col("timestamp").isNull()).alias("null_timestamps"))
 
 
 def null_amount_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows with a null amount, and their share of all rows (null on an empty table)."""
     s = silver_rows(spark, tables_dir)
     flagged = F.sum(F.when(F.col("amount").isNull(), 1).otherwise(0)).cast("bigint")
     return s.agg(flagged.alias("null_amounts"), F.count(F.lit(1)).alias("__rows")).select(
@@ -117,6 +130,7 @@ def null_amount_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unaccepted_type_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows whose non-null transaction type is not one of the five accepted types."""
     t = F.col("transaction_type")
     return silver_rows(spark, tables_dir).agg(
         F.count_if(t.isNotNull() & ~t.isin(*Q.ACCEPTED_TRANSACTION_TYPES)).alias("bad_types")
@@ -124,6 +138,7 @@ def unaccepted_type_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_of_range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows with a negative amount, and with a risk score outside [0, 100] (NaN counts)."""
     a, r = F.col("amount"), F.col("risk_score")
     return silver_rows(spark, tables_dir).agg(
         F.count_if(a < 0).alias("negative_amounts"),
@@ -132,18 +147,22 @@ def out_of_range_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean silver risk score, rounded to two places."""
     return silver_rows(spark, tables_dir).agg(C.round_half_away(F.avg("risk_score")).alias("mean_risk"))
 
 
 def region_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded mean risk and row count per exact silver region, null regions as one group."""
     return gold.region_risk(silver_rows(spark, tables_dir))
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows whose transaction type is exactly SALE."""
     return gold.sales(silver_rows(spark, tables_dir))
 
 
 def largest_sales(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k largest sale amounts, numbered from 1; never more than k rows."""
     best = top_k(
         gold.sales(silver_rows(spark, tables_dir)),
         [F.col("amount").desc(), F.col("receiving_address").asc_nulls_last(), F.col("timestamp").desc_nulls_last()],
@@ -153,22 +172,27 @@ def largest_sales(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame
 
 
 def regions_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null regions numbered by rounded mean risk, highest first, ties by region."""
     return gold.ranked_regions(silver_rows(spark, tables_dir)).select("position", "location_region", "avg_risk_score")
 
 
 def risk_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional risk gold table: position, labelled region, rounded mean risk, row count."""
     return gold.risk_by_region(silver_rows(spark, tables_dir))
 
 
 def top_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold table of the three largest of the receivers' latest sales."""
     return gold.top_latest_sales(silver_rows(spark, tables_dir))
 
 
 def latest_sale_per_receiver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each receiver's latest sale (greatest time, then largest amount)."""
     return gold.latest_sales(silver_rows(spark, tables_dir))
 
 
 def sale_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale numbered within its receiver, newest first."""
     ranked = rank_within_key(
         gold.sales(silver_rows(spark, tables_dir)).select("receiving_address", "amount", "timestamp"),
         "receiving_address",
@@ -190,30 +214,37 @@ def _single_check(df: DataFrame, check: Q.Check) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default check 1 on silver: the table has rows."""
     return _single_check(silver_rows(spark, tables_dir), Q.default_suite()[0])
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default check 2 on silver: no event time is null."""
     return _single_check(silver_rows(spark, tables_dir), Q.default_suite()[1])
 
 
 def check_null_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default check 3 on silver: under 1% of amounts are null."""
     return _single_check(silver_rows(spark, tables_dir), Q.default_suite()[2])
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default check 4 on silver: every non-null transaction type is accepted."""
     return _single_check(silver_rows(spark, tables_dir), Q.default_suite()[3])
 
 
 def check_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default check 5 on silver: no amount is below 0."""
     return _single_check(silver_rows(spark, tables_dir), Q.default_suite()[4])
 
 
 def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default check 6 on silver: every non-null risk score lies in [0, 100]."""
     return _single_check(silver_rows(spark, tables_dir), Q.default_suite()[5])
 
 
 def check_mean_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default check 7 on silver: the rounded mean risk score lies in [30, 60]."""
     return _single_check(silver_rows(spark, tables_dir), Q.default_suite()[6])
 
 
@@ -229,6 +260,7 @@ def raw_null_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven default checks scored over silver in one scan, one row per check."""
     return Q.report(silver_rows(spark, tables_dir))
 
 
@@ -278,10 +310,12 @@ def suite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isolated_suite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored suite's report without names: (check_id, metric, status, message)."""
     return suite_report(spark, tables_dir).select("check_id", "metric", "status", "message")
 
 
 def gate_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the gold tables may be rebuilt, with the failed positions and one line per failure."""
     return Q.gate_verdict(spark, Q.score(silver_rows(spark, tables_dir), Q.default_suite()))
 
 

@@ -134,6 +134,8 @@ def read_landing_inferred(spark: SparkSession, landing_root: str, manifest: Data
             .csv([file_path(landing_root, n) for n in names])
         )
         parts.append(df.withColumn(SOURCE_FILE, _source_file(landing_root)))
+    if not parts:
+        raise ValueError("the manifest lists no landing files")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
