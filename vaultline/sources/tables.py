@@ -1,9 +1,11 @@
 """Named Parquet tables that are replaced atomically.
 
-Each ``replace`` writes a new version folder and only then records it in a commit log (one small
-Parquet folder per commit, so concurrent commits never share a write). Readers take the newest committed version, so a failed or
-interrupted write leaves the previous version readable and a rerun never appends rows. Old
-versions stay in place for the caller to expire.
+Each ``replace`` writes a new version folder and only then records it in the table's commit log
+(one small Parquet folder per commit, so concurrent commits never share a write). Each table
+keeps its own log folder, so finding a table's current version lists only that table's commits.
+Readers take the newest committed version, so a failed or interrupted write leaves the previous
+version readable and a rerun never appends rows. Old versions stay in place for the caller to
+expire.
 """
 
 from __future__ import annotations
@@ -31,17 +33,17 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
+    def _log(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{_LOG}")
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{_LOG}/{name}")
         except AnalysisException:
             return None
 
     def current_path(self, name: str) -> str | None:
-        log = self._log()
+        log = self._log(name)
         if log is None:
             return None
-        row = log.where(F.col("table_name") == name).agg(F.max_by("path", "version").alias("p")).collect()[0]
+        row = log.agg(F.max_by("path", "version").alias("p")).collect()[0]
         return row["p"]
 
     def exists(self, name: str) -> bool:
@@ -65,7 +67,7 @@ class TableStore:
         commit = self.spark.createDataFrame(
             [(name, version, path)], "table_name STRING, version STRING, path STRING"
         )
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{_LOG}/{version}-{name}")
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{_LOG}/{name}/{version}")
         return path
 
 
