@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOG = "_commits"
+_LOG_SCHEMA = "table_name STRING, version STRING, path STRING"
 
 
 def new_version() -> str:
@@ -35,7 +36,8 @@ class TableStore:
 
     def _log(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{_LOG}/{name}")
+            reader = self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
+            return reader.parquet(f"{self.root}/{_LOG}/{name}")
         except AnalysisException:
             return None
 
@@ -64,9 +66,7 @@ class TableStore:
         version = new_version()
         path = f"{self.root}/{name}/version={version}"
         df.write.mode("errorifexists").parquet(path)
-        commit = self.spark.createDataFrame(
-            [(name, version, path)], "table_name STRING, version STRING, path STRING"
-        )
+        commit = self.spark.createDataFrame([(name, version, path)], _LOG_SCHEMA)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{_LOG}/{name}/{version}")
         return path
 
