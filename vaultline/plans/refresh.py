@@ -85,7 +85,13 @@ class RefreshBlocked(Q.QualityGateError):
 
 
 def _summary(spark: SparkSession, store: TableStore, refreshed: set[str]) -> DataFrame:
-    rows = [(name, store.row_count(name), name in refreshed) for name in TABLES]
+    # Tables this run wrote are counted at the versions it committed; the others (gold behind a
+    # failed gate) at their current committed version.
+    rows = []
+    for name in TABLES:
+        path = store.written_path(name) if name in refreshed else store.current_path(name)
+        count = 0 if path is None else spark.read.parquet(path).count()
+        rows.append((name, count, name in refreshed))
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT, refreshed BOOLEAN")
 
 

@@ -33,6 +33,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}
+
+    def written_path(self, name: str) -> str | None:
+        """The version of ``name`` that this store object last committed, if any."""
+        return self._written.get(name)
 
     def _log(self, name: str) -> DataFrame | None:
         try:
@@ -68,6 +73,7 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         commit = self.spark.createDataFrame([(name, version, path)], _LOG_SCHEMA)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{_LOG}/{name}/{version}")
+        self._written[name] = path
         return path
 
 
