@@ -1,4 +1,4 @@
-"""Each job with a fixed result equals its DuckDB statement over the same tables."""
+"""Each job with a fixed result equals its DuckDB statement (or a brute-force scoring) over the same tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ import pytest
 from helpers import arrow_rows, df_rows, same_rows
 from vaultline import jobs
 from vaultline import jobs_sql as SQL
+from vaultline.operators import quality as Q
+from vaultline.plans.silver import cleanse
+from vaultline.schema import to_bronze
 
 CASES = {
     "row_count": (jobs.row_count, SQL.ROW_COUNT_SQL),
@@ -147,3 +150,22 @@ def test_custom_check_equals_a_direct_maximum(spark, tables):
     (expected,) = con.sql(SQL._WITH_SILVER + "SELECT max(amount) FROM silver WHERE transaction_type = 'SALE'").fetchall()
     expected = 0.0 if expected[0] is None else expected[0]
     assert row.metric == pytest.approx(expected) and row.passed == (expected < 1e9)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_suite_per_file_equals_each_file_scored_alone(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    got = {(r.src_file, r.check_id): (r.metric, r.status) for r in jobs.suite_report_per_file(spark, folder).collect()}
+    silver = cleanse(to_bronze(jobs.landing(spark, folder), keep=["src_file"]), keep=["src_file"])
+    suite = jobs.stored_suite(spark, folder)
+    files = [r.file_name for r in spark.read.parquet(f"{folder}/landing_files.parquet").collect()]
+    assert {f for f, _ in got} == set(files)
+    for f in files:
+        part = silver.where(silver.src_file == f).drop("src_file")
+        usable = [(cid, c) for cid, c, _ in suite if isinstance(c, Q.Check)]
+        scores = {s.position: s for s in Q.score(part, [c for _, c in usable], [cid for cid, _ in usable])}
+        for cid, check, _ in suite:
+            if cid in scores and scores[cid].status != Q.ERROR:
+                assert got[(f, cid)] == (scores[cid].metric, scores[cid].status), (f, cid)
+            else:
+                assert got[(f, cid)] == (None, Q.ERROR), (f, cid)

@@ -314,6 +314,22 @@ def isolated_suite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suite_report(spark, tables_dir).select("check_id", "metric", "status", "message")
 
 
+def suite_report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored check scored over each landing file's silver rows: which delivery fails what.
+
+    One grouped aggregate over silver with its source file kept; one row per file and check
+    ``(src_file, check_id, check_name, metric, status)``. Unusable checks are ERROR for every file.
+    """
+    rows = landing(spark, tables_dir)
+    silver = cleanse(to_bronze(rows, keep=["src_file"]), keep=["src_file"])
+    suite = stored_suite(spark, tables_dir)
+    checks = [c if isinstance(c, Q.Check) else Q.unusable_check(name, c) for _, c, name in suite]
+    report = Q.report_by(silver, "src_file", checks, [cid for cid, _, _ in suite])
+    return report.select(
+        "src_file", F.col("position").cast("bigint").alias("check_id"), "check_name", "metric", "status"
+    )
+
+
 def gate_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the gold tables may be rebuilt, with the failed positions and one line per failure."""
     return Q.gate_verdict(spark, Q.score(silver_rows(spark, tables_dir), Q.default_suite()))

@@ -355,6 +355,63 @@ def report(df: DataFrame, checks: Sequence[Check] | None = None) -> DataFrame:
     )
 
 
+def unusable_check(name: str, error: Exception) -> Check:
+    """A check standing in for a definition that could not be built; it scores as ``ERROR``."""
+
+    def metric(df: DataFrame) -> Column:
+        raise CheckUnusable(_short(error))
+
+    return Check(name, metric, lambda m: F.lit(False))
+
+
+def report_by(
+    df: DataFrame, key: str, checks: Sequence[Check], positions: Sequence[int] | None = None
+) -> DataFrame:
+    """The suite scored per value of ``key``: ``(key, position, check_name, metric, status)``.
+
+    All metrics run in one grouped aggregate - partial aggregation on the executors, then one
+    shuffle of a row per key and task - and the result stays distributed, so a key holding a
+    large share of the rows costs no more than any other and the number of keys never reaches
+    the driver. A null metric is reported as 0, as in ``report``. A check that cannot be
+    resolved against ``df`` is an ``ERROR`` row with a null metric for every key; the others are
+    still scored. Null keys form one group.
+    """
+    positions = list(positions) if positions is not None else list(range(1, len(checks) + 1))
+    results: dict[int, Score] = {}
+    built: list[tuple[int, Check, Column]] = []
+    for position, check in zip(positions, checks):
+        try:
+            built.append((position, check, check.metric(df).cast("double")))
+        except Exception as error:
+            results[position] = _unusable(position, check.name, error)
+    bound, metrics = _bind_all(df, built, results)
+    at = {position: i for i, (position, _) in enumerate(bound)}
+
+    group = F.col(f"`{key}`").alias(key)
+    if metrics:
+        per_key = df.groupBy(group).agg(*metrics)
+        per_key = per_key.select(key, *[f"m{i}" for i in range(len(bound))],
+                                 *[_status_column(i, c) for i, (_, c) in enumerate(bound)])
+    else:
+        per_key = df.select(group).distinct()
+    cells = []
+    for position, check in zip(positions, checks):
+        if position in at:
+            i = at[position]
+            metric, status = F.coalesce(F.col(f"m{i}"), F.lit(0.0)), F.col(f"s{i}")
+        else:
+            metric, status = F.lit(None).cast("double"), F.lit(ERROR)
+        cells.append(
+            F.struct(
+                F.lit(position).cast("int").alias("position"),
+                F.lit(check.name).alias("check_name"),
+                metric.alias("metric"),
+                status.alias("status"),
+            )
+        )
+    return per_key.select(key, F.inline(F.array(*cells)))
+
+
 def failures(scores: Sequence[Score]) -> list[Score]:
     return [s for s in scores if s.status != PASS]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,17 +26,22 @@ SILVER_RULES: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def cleanse(df: DataFrame, rules: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+def cleanse(
+    df: DataFrame, rules: dict[str, Callable[[Column], Column]] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Apply ``rules`` column by column, keeping the contract column order.
 
+    Columns named in ``keep`` (such as the source file) follow the contract columns unchanged.
     The result is a single narrow projection: it adds no shuffle and keeps the input's
     partitioning, so silver costs one scan of bronze.
     """
     rules = SILVER_RULES if rules is None else rules
     require_columns(df.columns)
+    require_columns(df.columns, keep)
     return df.select(
         *[
             (rules[name](F.col(f"`{name}`")) if name in rules else F.col(f"`{name}`")).alias(name)
             for name in CONTRACT_COLUMNS
-        ]
+        ],
+        *[F.col(f"`{k}`") for k in keep],
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,14 +80,15 @@ def empty_as_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def to_bronze(df: DataFrame) -> DataFrame:
+def to_bronze(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bind the contract columns by name and type them as the bronze table stores them.
 
     Integer columns are cast strictly, so text that is not a whole number fails the job rather
     than silently becoming null. Text columns keep every character; only the empty string
-    becomes null.
+    becomes null. Columns named in ``keep`` (such as the source file) follow unchanged.
     """
     require_columns(df.columns)
+    require_columns(df.columns, keep)
     cols = []
     for name in CONTRACT_COLUMNS:
         c = F.col(f"`{name}`")
@@ -96,4 +99,4 @@ def to_bronze(df: DataFrame) -> DataFrame:
             cols.append(c.cast("bigint").alias(name))
         else:
             cols.append(empty_as_null(c.cast("string")).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{k}`") for k in keep])
