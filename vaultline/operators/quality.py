@@ -390,8 +390,8 @@ def report_by(
     group = F.col(f"`{key}`").alias(key)
     if metrics:
         per_key = df.groupBy(group).agg(*metrics)
-        per_key = per_key.select(key, *[f"m{i}" for i in range(len(bound))],
-                                 *[_status_column(i, c) for i, (_, c) in enumerate(bound)])
+        statuses = [_status_column(i, c) for i, (_, c) in enumerate(bound)]
+        per_key = per_key.select(key, *[f"m{i}" for i in range(len(bound))], *statuses)
     else:
         per_key = df.select(group).distinct()
     cells = []
