@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultline.llm import language, quality, shared_lines
 from vaultline.llm.decontamination import find_benchmark_passages
+from vaultline.llm.jaccard_join import similar_components
 from vaultline.llm.packing import pack_documents
 from vaultline.llm.url_model import UrlRule, judge_urls
 
@@ -65,3 +66,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_file() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 four-word shingles, directly or by way of others."""
+    return similar_components(_table(spark, folder, "documents"), shingle=4, percent=85)
