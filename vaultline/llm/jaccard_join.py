@@ -6,7 +6,7 @@ sorted in. Candidates must pass this test under several orders, all of which put
 and break ties differently:
 
 * under the first order, the leading tokens of all classes are shuffled and meet;
-* under the others, the leading tokens travel with the sets and are compared before the sets are.
+* under the others, the leading tokens of a candidate pair are compared before the whole sets are.
 
 Frequencies come from a sketch of fixed size that counts every shingle of the corpus. An error in it
 only changes the order, and any order gives the same result.
@@ -18,7 +18,8 @@ near copies costs a comparison per member and not one per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,7 @@ def _summarise(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
             nothing = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints), pa.array(sizes), *nothing], names=schema.names)
         if kind is not None:
-            parts = [part.tobytes() for part in counts.reshape(SLICES, -1)]
+            parts = [zlib.compress(part.tobytes(), 1) for part in np.minimum(counts, 65535).astype(np.uint16).reshape(SLICES, -1)]
             nothing = [pa.nulls(SLICES, t) for t in (kind, pa.int64(), pa.int32())]
             yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=schema.names)
 
@@ -106,7 +107,7 @@ def _frequency_classes(summary: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                total[number] = total.get(number, 0) + np.frombuffer(part.as_buffer(), np.int32).astype(np.int64)
+                total[number] = total.get(number, 0) + np.frombuffer(zlib.decompress(part.as_buffer()), np.uint16).astype(np.int64)
         classes = [(2 * np.log2(t + 1)).astype(np.uint8).tobytes() for t in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(classes, pa.binary())], names=["slice", "counts"])
 
@@ -128,16 +129,22 @@ def prefix(tokens: np.ndarray, frequency: np.ndarray, order: int, percent: int)
 
 
 def _entries(docs: DataFrame, text: str, size: int, frequency: np.ndarray, percent: int) -> DataFrame:
-    """Leading tokens of each document's class under the first order, with their positions."""
+    """Leading tokens of each class under the first order, with their positions.
+
+    A task emits each class once, so copies in any number cost one set of rows per task.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = {0}
         for batch in batches:
             parts: list[tuple] = []
             held = 0
             for _, tokens in shingle_sets(batch.column(0), size):
-                if len(tokens):
+                name = set_print(tokens)
+                if name not in done:
+                    done.add(name)
                     leading = prefix(tokens, frequency, 0, percent)
-                    parts.append((leading, set_print(tokens), len(tokens)))
+                    parts.append((leading, name, len(tokens)))
                     held += len(leading)
                 if held > 500_000:
                     yield _entry_batch(parts)
@@ -164,22 +171,16 @@ def _possible(percent: int) -> str:
     return f"(100 + {percent}) * least(x_n - x_position, y_n - y_position) >= {percent} * (x_n + y_n)"
 
 
-def _sets(docs: DataFrame, text: str, size: int, frequency: np.ndarray, percent: int) -> DataFrame:
-    """The set of each document, and its leading tokens under the other orders."""
+def _sets(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """The shingle set of each document."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, whole, leading = [], [], []
-            for _, tokens in shingle_sets(batch.column(0), size):
-                prints.append(set_print(tokens))
-                whole.append(tokens.tobytes())
-                leading.append([np.sort(prefix(tokens, frequency, o, percent)).tobytes() for o in range(1, EXTRA_ORDERS + 1)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(prints, pa.int64()), pa.array(whole, pa.binary()), pa.array(leading, pa.list_(pa.binary()))],
-                names=["class", "tokens", "leading"],
-            )
+            sets = [(set_print(tokens), tokens.tobytes()) for _, tokens in shingle_sets(batch.column(0), size)]
+            columns = [pa.array([name for name, _ in sets], pa.int64()), pa.array([tokens for _, tokens in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "tokens"])
 
-    return docs.select(text).mapInArrow(build, "class long, tokens binary, leading array<binary>")
+    return docs.select(text).mapInArrow(build, "class long, tokens binary")
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -190,23 +191,31 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int((long[at] == short).sum())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar."""
+def _linked(
+    pairs: DataFrame, documents: DataFrame, build: Callable[[DataFrame], DataFrame], frequency: np.ndarray, percent: int
+) -> DataFrame:
+    """The pairs (``a``, ``b``) of classes whose sets are similar.
+
+    ``build`` makes the sets of the documents whose keys it is given: one for each class in a pair.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
-            for i, (x, y, xs, ys) in enumerate(zip(*batch.columns[2:], strict=True)):
-                if all(_common(np.frombuffer(p.as_buffer(), np.uint64), np.frombuffer(q.as_buffer(), np.uint64)) for p, q in zip(xs, ys, strict=True)):
-                    p, q = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                    both = _common(p, q)
-                    good[i] = 100 * both >= percent * (len(p) + len(q) - both)
+            for i, both in enumerate(zip(*batch.columns[2:], strict=True)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in both)
+                leading = ([np.sort(prefix(v, frequency, order, percent)) for v in (x, y)] for order in range(1, EXTRA_ORDERS + 1))
+                if all(_common(p, q) for p, q in leading):
+                    common = _common(x, y)
+                    good[i] = 100 * common >= percent * (len(x) + len(y) - common)
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(good)) for c in batch.columns[:2]], names=["a", "b"])
 
-    left = sets.toDF("b", "tokens_b", "leading_b")
-    right = sets.toDF("a", "tokens_a", "leading_a")
-    joined = pairs.join(left, "b").join(right, "a").select("a", "b", "tokens_a", "tokens_b", "leading_a", "leading_b")
-    return joined.mapInArrow(verify, "a long, b long")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = build(documents.join(involved, "class").groupBy("class").agg(F.min("doc").alias("doc")).select("doc"))
+    # both joins read one shuffle of the sets
+    with_b = pairs.join(sets, F.col("b") == F.col("class")).select("a", "b", F.col("tokens").alias("tokens_b"))
+    with_both = with_b.join(sets, F.col("a") == F.col("class")).select("a", "b", "tokens", "tokens_b")
+    return with_both.mapInArrow(verify, "a long, b long")
 
 
 def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -224,7 +233,7 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     # classes that share a leading token under the first order
     token = Window.partitionBy("token")
-    entries = _entries(docs, text, shingle, frequency, percent).distinct()
+    entries = _entries(docs, text, shingle, frequency, percent).repartition("token").distinct()
     shared = (
         entries.withColumn("leader", F.min(F.struct("position", "n", "class")).over(token))
         .withColumn("last", F.max("class").over(token))
@@ -235,12 +244,12 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     x_y = ["leader.class a", "class b", "leader.n x_n", "leader.position x_position", "n y_n", "position y_position"]
     with_leader = materialised(shared.selectExpr(*x_y).where("a != b").where(_possible(percent)).select("a", "b").distinct())
 
-    # the sets of those classes, each from one document that has it
-    involved = shared.select("class").distinct()
-    bearers = materialised(documents.join(involved, "class").groupBy("class").agg(F.min("doc").alias("doc")).select(F.col("doc").alias(key)))
-    near = F.broadcast(bearers) if bearers.count() <= BROADCAST_ROWS else bearers
-    sets = materialised(_sets(docs.select(key, text).join(near, key, "left_semi"), text, shingle, frequency, percent).dropDuplicates(["class"]))
-    links = materialised(_linked(with_leader, sets, percent))
+    def build(bearers: DataFrame) -> DataFrame:
+        bearers = materialised(bearers.withColumnRenamed("doc", key))
+        near = F.broadcast(bearers) if bearers.count() <= BROADCAST_ROWS else bearers
+        return _sets(docs.select(key, text).join(near, key, "left_semi"), text, shingle)
+
+    links = materialised(_linked(with_leader, documents, build, frequency, percent))
     groups = connected_components(links)
 
     # members of a token's group that are not yet in one component
@@ -252,7 +261,8 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     apart = (F.col("x_component") != F.col("y_component")) & (F.col("x") < F.col("y")) & F.expr(_possible(percent))
     rest = x.join(y, (x["token"] == y["token"]) & apart).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
     tested = with_leader.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = materialised(_linked(rest.join(tested, ["a", "b"], "left_anti"), sets, percent))
+    rest = materialised(rest.join(tested, ["a", "b"], "left_anti"))
+    more = materialised(_linked(rest, documents, build, frequency, percent).distinct())
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
