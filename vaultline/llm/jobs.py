@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from vaultline.llm import language, quality, shared_lines
 from vaultline.llm.decontamination import find_benchmark_passages
 from vaultline.llm.jaccard_join import similar_components
+from vaultline.llm.neighbours import nearest_neighbours
 from vaultline.llm.packing import pack_documents
+from vaultline.llm.page_text import extract_text
 from vaultline.llm.url_model import UrlRule, judge_urls
 
 
@@ -71,3 +73,13 @@ def vocabulary_file() -> str:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 four-word shingles, directly or by way of others."""
     return similar_components(_table(spark, folder, "documents"), shingle=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(_table(spark, folder, "pages"))
