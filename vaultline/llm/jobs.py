@@ -13,6 +13,7 @@ from vaultline.llm.jaccard_join import similar_components
 from vaultline.llm.neighbours import nearest_neighbours
 from vaultline.llm.packing import pack_documents
 from vaultline.llm.page_text import extract_text
+from vaultline.llm.repeated_text import remove_repeated_text
 from vaultline.llm.url_model import UrlRule, judge_urls
 
 
@@ -83,3 +84,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier, as counts and a digest."""
+    left = remove_repeated_text(_table(spark, folder, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("remaining", 256)).drop("remaining")

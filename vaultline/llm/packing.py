@@ -100,28 +100,33 @@ def crossover(lengths: list[int], giver: list[list[int]], taker: list[list[int]]
 def evolve(
     lengths: list[int], elites: list[list[list[int]]], capacity: int, seed: int, population: int = 6, generations: int = 10
 ) -> list[list[int]]:
-    """The best packing found, starting from ``elites``; ends early at the lower bound of sequences."""
+    """The best packing found, starting from ``elites``; ends early at the lower bound of sequences.
+
+    Pieces that fill a sequence alone have only one place, so the search leaves them out.
+    """
     rng = np.random.default_rng(seed)
-    least = -(-sum(lengths) // capacity)
+    alone = [[p] for p, length in enumerate(lengths) if length >= capacity]
+    loose = np.array([p for p, length in enumerate(lengths) if length < capacity], np.int64)
+    least = -(-sum(lengths[p] for p in loose) // capacity)
 
-    def cost(bins: list[list[int]]) -> tuple[int, int]:
+    def costed(bins: list[list[int]]) -> tuple[int, int, list[list[int]]]:
         # fewer sequences first, then room gathered in few of them
-        return len(bins), -sum(sum(lengths[p] for p in b) ** 2 for b in bins)
+        return len(bins), -sum(sum(lengths[p] for p in b) ** 2 for b in bins), bins
 
-    people = [*elites, best_fit(lengths, list(range(len(lengths))), [], capacity)]
-    people.sort(key=cost)
-    while len(people) < population and len(people[0]) > least:
+    people = [costed([b for b in elite if lengths[b[0]] < capacity]) for elite in elites]
+    people = people or [costed(best_fit(lengths, loose.tolist(), [], capacity))]
+    while len(people) < population and min(person[0] for person in people) > least:
         # a random half is packed first, so that the packings differ
-        half = rng.permutation(len(lengths)).tolist()
+        half = rng.permutation(loose).tolist()
         start = best_fit(lengths, half[: len(half) // 2], [], capacity)
-        people.append(best_fit(lengths, half[len(half) // 2 :], start, capacity))
+        people.append(costed(best_fit(lengths, half[len(half) // 2 :], start, capacity)))
     for _ in range(generations):
-        people.sort(key=cost)
-        if len(people[0]) <= least:
+        people.sort(key=lambda person: person[:2])
+        if people[0][0] <= least:
             break
-        a, b = people[int(rng.integers(len(people) // 2))], people[int(rng.integers(len(people)))]
-        people[-2:] = [crossover(lengths, a, b, capacity, rng), crossover(lengths, b, a, capacity, rng)]
-    return min(people, key=cost)
+        a, b = people[int(rng.integers(len(people) // 2))][2], people[int(rng.integers(len(people)))][2]
+        people[-2:] = [costed(crossover(lengths, a, b, capacity, rng)), costed(crossover(lengths, b, a, capacity, rng))]
+    return alone + min(people, key=lambda person: person[:2])[2]
 
 
 def _bins_of(numbers: np.ndarray) -> list[list[int]]:
