@@ -136,9 +136,10 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
         for batch in batches:
             rows = []
             for doc, value, marks in zip(*batch.columns, strict=True):
-                doc, value = doc.as_py(), value.as_buffer().to_pybytes()
-                for mark in marks.as_py():
-                    if mark < 0:
+                compared = [mark for mark in marks.as_py() or () if mark < 0]
+                if compared:
+                    doc, value = doc.as_py(), value.as_buffer().to_pybytes()
+                    for mark in compared:
                         start, count, offset = -mark >> 14, (-mark >> 7) & 127, -mark & 127
                         rows.append((value[start + offset : start + offset + ANCHOR], doc, start, value[start : start + count + length - 1]))
             if rows:
@@ -159,8 +160,9 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
         if rows:
             yield _later_strings(rows, length)
 
-    open_marks = marked.where(F.exists("marks", lambda m: m < 0))
-    spread = source.join(open_marks, "doc").select("doc", "text", "marks").mapInArrow(suffixes, "leading binary, doc long, start long, covered binary")
+    # joined in the same way for both uses, so that the texts are shuffled once
+    beside = source.join(marked, "doc", "left").select("doc", "text", "marks")
+    spread = beside.mapInArrow(suffixes, "leading binary, doc long, start long, covered binary")
     later = spread.repartitionByRange("leading").sortWithinPartitions("leading").mapInArrow(compare, "doc long, start long, stop long")
     spans = later.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
@@ -187,5 +189,5 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
     schema = StructType().add(key, LongType()).add("remaining", "binary")
     for name in arrow.names[2:]:
         schema = schema.add(name, LongType())
-    joined = source.join(marked, "doc", "left").join(spans, "doc", "left").select("doc", "text", "marks", "spans")
+    joined = beside.join(spans, "doc", "left").select("doc", "text", "marks", "spans")
     return joined.mapInArrow(cut, schema)
