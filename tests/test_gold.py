@@ -159,3 +159,16 @@ def test_rank_within_key_carries_far_future_times(spark):
     assert sorted((r.k, r.r) for r in got.select("k", "r").collect()) == [("a", 1), ("a", 2), ("b", 1)]
     years = {r.r: r.y for r in got.where(F.col("k") == "a").select("r", F.year("t").alias("y")).collect()}
     assert years[1] > 50000 and years[2] == 2024
+
+
+def test_numbering_is_gapless_with_columns_outside_the_order(spark):
+    rows = spark.range(20_000).selectExpr("id % 977 as score", "id as region", "id * 3 as total")
+    numbered = number_rows(rows, [F.desc("score"), F.asc("region")], partitions=16)
+    found = numbered.select("position", "total").toPandas()
+    assert sorted(found["position"]) == list(range(1, 20_001))
+
+
+def test_numbering_needs_a_checkpoint_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        number_rows(spark.range(3), [F.col("id")])

@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--manifest", required=True, help="Parquet table of file_name, delimiter, header")
     run.add_argument("--store", required=True, help="shared folder of the versioned tables")
     run.add_argument("--exports", help="folder for the fixed-path Parquet exports")
+    run.add_argument("--checkpoints", help="shared folder for intermediate copies, unless spark.checkpoint.dir is set")
     rep = sub.add_parser("report", help="score the default checks over a silver Parquet table")
     rep.add_argument("--silver", required=True, help="silver Parquet folder")
     return parser
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         Q.report(spark.read.parquet(args.silver)).show(truncate=False)
         return 0
+    if args.checkpoints and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoints)
     manifest = spark.read.parquet(args.manifest)
     try:
         outcome = refresh(spark, args.landing, manifest, TableStore(spark, args.store), exports_dir=args.exports)

@@ -190,12 +190,16 @@ def scalar_query_check(df: DataFrame, query: str, rule: Callable[[Column], Colum
 
     The query names the table as ``{table}``, for example
     ``SELECT avg(amount) FROM {table} WHERE transaction_type = 'SALE'``. The result is one row
-    ``(metric DOUBLE, passed BOOLEAN)``; a null metric counts as 0, and the plan stays lazy.
+    ``(metric DOUBLE, passed BOOLEAN)``; a null metric counts as 0, a result without rows
+    does not pass, and the plan stays lazy.
     """
     result = df.sparkSession.sql(query, table=df)
-    first = result.limit(1).select(F.col(f"`{result.columns[0]}`").cast("double").alias("metric"))
+    first = result.limit(1).agg(
+        F.first(F.col(f"`{result.columns[0]}`").cast("double")).alias("metric"), F.count(F.lit(1)).alias("rows")
+    )
     metric = F.coalesce(F.col("metric"), F.lit(0.0))
-    return first.select(metric.alias("metric"), F.coalesce(rule(metric), F.lit(False)).alias("passed"))
+    passed = (F.col("rows") > 0) & F.coalesce(rule(metric), F.lit(False))
+    return first.select(metric.alias("metric"), passed.alias("passed"))
 
 
 def default_suite() -> list[Check]:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultline.sources.checkpoints import materialised
+
 _PART = "__part"
 _LOCAL = "__local"
 
@@ -125,17 +127,6 @@ def _sorted_by_range(df: DataFrame, sort: Sequence[Column], partitions: int) ->
     return ordered.withColumn(_PART, F.spark_partition_id())
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's checkpoint folder, so later branches reuse it.
-
-    The checkpoint keeps each partition's rows in order and survives the loss of an executor.
-    Without a checkpoint folder the plan is returned as it is and recomputed per branch.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -150,10 +141,12 @@ def number_rows(
     adds the row count of all earlier partitions, read from a table with one row per partition.
     """
     partitions = partitions or _default_partitions(df)
-    # The range sort samples its input and two branches read it: compute the input only once.
-    tagged = _sorted_by_range(_materialised(df), order, partitions)
-    local = tagged.withColumn(
-        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33) + F.lit(1)
+    tagged = _sorted_by_range(df, order, partitions)
+    # Both branches below must read the same partitions; a second range sort could cut elsewhere.
+    local = materialised(
+        tagged.withColumn(
+            _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33) + F.lit(1)
+        )
     )
     counts = local.groupBy(_PART).agg(F.max(_LOCAL).alias("__n"))
     offsets = _partition_offsets(counts, [])
@@ -181,7 +174,7 @@ def rank_within_key(
     partitions = partitions or _default_partitions(df)
     sort = [F.col(key).asc_nulls_first(), *order]
     # Three branches read the sorted partitions; sort once and let every branch read the result.
-    tagged = _materialised(_sorted_by_range(df, sort, partitions))
+    tagged = materialised(_sorted_by_range(df, sort, partitions))
     plain, restore = _plain_times(tagged)
     schema = T.StructType(plain.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
     local = restore(plain.mapInPandas(_key_run_numbers(key), schema))

@@ -49,11 +49,9 @@ def build_silver(store: TableStore, export_path: str | None = None) -> DataFrame
 
 
 def _publish(store: TableStore, name: str, df: DataFrame, export_path: str | None) -> None:
-    # Gold tables are small summaries: write them as one partition in position order.
-    ordered = df.coalesce(1).sortWithinPartitions("position")
-    path = store.replace(name, ordered)
+    path = store.replace(name, df)
     if export_path:
-        export_parquet(store.spark.read.parquet(path).coalesce(1).sortWithinPartitions("position"), export_path)
+        export_parquet(store.spark.read.parquet(path), export_path)
 
 
 def build_gold(store: TableStore, exports_dir: str | None = None) -> None:

@@ -78,5 +78,20 @@ class TableStore:
 
 
 def export_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at a fixed path, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet at a fixed path, in place of what was there.
+
+    The new files are complete before the path changes hands, so a failed write leaves the previous
+    export readable. That export stays beside the new one, as ``<path>.replaced-<version>``.
+    """
+    version = new_version()
+    staged = f"{path.rstrip('/')}.staged-{version}"
+    df.write.mode("errorifexists").parquet(staged)
+    jvm = df.sparkSession.sparkContext._jvm
+    source, target, previous = (
+        jvm.org.apache.hadoop.fs.Path(p) for p in (staged, path, f"{path.rstrip('/')}.replaced-{version}")
+    )
+    files = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) and not files.rename(target, previous):
+        raise OSError(f"cannot move the previous export at {path}; the new one is at {staged}")
+    if not files.rename(source, target):
+        raise OSError(f"cannot move the new export to {path}; it is at {staged}")

@@ -37,6 +37,8 @@ def arrivals_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int
         spark.readStream.schema(ARRIVAL_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        # Copies can keep old modification times; by default the stream would skip such records.
+        .option("maxFileAge", "36500d")
         .json(arrivals_dir)
     )
 
