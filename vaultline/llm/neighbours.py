@@ -176,5 +176,5 @@ def nearest_neighbours(
 
     found = asked.groupBy("leaf", "part").cogroup(filed.groupBy("leaf", "part")).applyInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    nearest = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    nearest = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return nearest.select("query_id", "rank", "vec_id", "score")

@@ -67,17 +67,17 @@ def drop_shared_lines(
         .groupBy("doc", "body")
         .agg(F.collect_set("line_no").alias("removed"))
     )
-    kept = docs.select(*[c for c in docs.columns if c not in ("n_lines", "n_removed")])
-    lines = F.split(F.col(f"docs.`{text}`"), "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
-    cleaned = F.when(F.col("removed").isNull(), F.col(f"docs.`{text}`")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(F.col("all_lines"), i)), "\n")
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    # the document travels as one column, so that its column names cannot clash with the added ones
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
+    own = F.col("row").getField
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
+    cleaned = F.when(F.col("removed").isNull(), own(text)).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get(F.col("lines"), i)), "\n")
     )
-    joined = kept.alias("docs").join(
-        removed.alias("gone"), (F.col(f"docs.`{key}`") == F.col("gone.doc")) & (F.xxhash64(f"docs.`{text}`") == F.col("gone.body")), "left"
-    )
-    return joined.withColumn("all_lines", lines).select(
-        *[cleaned.alias(c) if c == text else F.col(f"docs.`{c}`") for c in kept.columns],
-        F.greatest(F.size("all_lines"), F.lit(0)).alias("n_lines"),
+    joined = whole.join(removed, (own(key) == F.col("doc")) & (F.xxhash64(own(text)) == F.col("body")), "left")
+    return joined.withColumn("lines", F.split(own(text), "\n")).select(
+        *[(cleaned if c == text else own(c)).alias(c) for c in kept],
+        F.greatest(F.size("lines"), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
     )
