@@ -264,7 +264,8 @@ def similar_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
     rest = materialised(rest.join(tested, ["a", "b"], "left_anti"))
     more = materialised(_linked(rest, documents, build, frequency, percent).distinct())
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+        # the components found so far go on as one link per member
+        groups = connected_components(groups.selectExpr("component as a", "node as b").unionByName(more))
 
     # a class stands for all of its documents; documents without words stay alone
     placed = documents.join(groups.withColumnRenamed("node", "class"), "class", "left")
