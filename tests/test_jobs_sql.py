@@ -7,6 +7,8 @@ import os
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import arrow_rows, df_rows, same_rows
 from vaultline import jobs
 from vaultline import jobs_sql as SQL
@@ -14,6 +16,12 @@ from vaultline.operators import quality as Q
 from vaultline.plans.silver import cleanse
 from vaultline.schema import to_bronze
 
+
+def _profiles(spark, folder):
+    profiles = jobs.wallet_profile(spark, folder)
+    return profiles.withColumns({c: F.round(c, 4) for c in ("sent_amount", "received_amount")})
+
+
 CASES = {
     "row_count": (jobs.row_count, SQL.ROW_COUNT_SQL),
     "null_timestamp_count": (jobs.null_timestamp_count, SQL.NULL_TIMESTAMP_COUNT_SQL),
@@ -48,6 +56,10 @@ CASES = {
     "raw_null_amounts": (jobs.raw_null_amounts, SQL.RAW_NULL_AMOUNTS_SQL),
     "latest_sale_per_receiver": (jobs.latest_sale_per_receiver, SQL.LATEST_SALE_PER_RECEIVER_SQL),
     "sale_recency": (jobs.sale_recency, SQL.SALE_RECENCY_SQL),
+    "deduplicated_silver": (jobs.deduplicated_silver, SQL.DEDUPLICATED_SILVER_SQL),
+    "late_rows_per_file": (jobs.late_rows_per_file, SQL.LATE_ROWS_PER_FILE_SQL),
+    "repeated_lines_per_file": (jobs.repeated_lines_per_file, SQL.REPEATED_LINES_PER_FILE_SQL),
+    "wallet_profile": (_profiles, SQL.WALLET_PROFILE_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
@@ -58,7 +70,7 @@ def tables(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("txn_landing", "landing_files", "quality_checks"):
+    for name in ("txn_landing", "landing_files", "landing_lines", "quality_checks"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     yield folder, con
     con.close()
@@ -169,3 +181,33 @@ def test_suite_per_file_equals_each_file_scored_alone(spark, data_root, sf):
                 assert got[(f, cid)] == (scores[cid].metric, scores[cid].status), (f, cid)
             else:
                 assert got[(f, cid)] == (None, Q.ERROR), (f, cid)
+
+
+def test_quarantine_names_each_check_as_often_as_the_suite_counts(spark, tables):
+    folder, _ = tables
+    counted = {r["check_id"]: r["metric"] for r in jobs.suite_report(spark, folder).collect()}
+    named = jobs.quarantined_rows(spark, folder).select(F.explode("failed_checks").alias("id")).groupBy("id").count().collect()
+    row_level = {number for number, check, _ in jobs.stored_suite(spark, folder) if isinstance(check, Q.Check) and check.breaks}
+    found = {r["id"]: r["count"] for r in named}
+    assert {i: found.get(i, 0) for i in row_level} == {i: counted[i] for i in row_level}
+
+
+def test_user_queries_are_scored_beside_the_default_checks(spark, tables):
+    folder, con = tables
+    got = {r["position"]: (r["metric"], r["status"]) for r in jobs.gate_with_user_queries(spark, folder).collect()}
+    top, rows = con.sql(
+        f"WITH silver AS ({SQL.SILVER_ROWS_SQL}), n AS (SELECT count(*) AS n FROM silver WHERE receiving_address IS NOT NULL "
+        "GROUP BY receiving_address) SELECT max(n), (SELECT count(*) FROM silver) FROM n"
+    ).fetchall()[0]
+    assert len(got) == 10
+    assert got[8] == (pytest.approx(top / rows), "PASS" if top / rows <= 0.25 else "FAIL")
+    assert got[9] == (0.0, "PASS")
+    assert got[10] == (None, "ERROR")  # no refunds, so the query gives no row
+
+
+def test_a_query_that_cannot_run_is_an_error_and_closes_the_gate(spark):
+    df = spark.createDataFrame([(1.0,)], "amount double")
+    suite = [Q.query_check("bad", "SELECT missing FROM {table}", lambda m: m == 0), Q.not_empty()]
+    assert [s.status for s in Q.score(df, suite)] == ["ERROR", "PASS"]
+    with pytest.raises(Q.QualityGateError):
+        Q.enforce(df, suite)

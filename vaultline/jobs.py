@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from vaultline.functions import cleansing as C
 from vaultline.operators import quality as Q
 from vaultline.operators.ranking import rank_within_key, top_k
-from vaultline.plans import gold
+from vaultline.plans import deliveries, gold
+from vaultline.plans.quarantine import failed_rows
 from vaultline.plans.silver import cleanse
+from vaultline.plans.wallets import wallet_profiles
 from vaultline.schema import project_contract, to_bronze
 
 
@@ -330,6 +332,35 @@ def suite_report_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: A fraud team's own gate checks: name, scalar query and pass rule.
+USER_QUERIES = (
+    (
+        "no wallet receives more than a quarter of all transactions",
+        "SELECT try_divide(max(n), (SELECT count(*) FROM {table})) FROM "
+        "(SELECT count(*) AS n FROM {table} WHERE receiving_address IS NOT NULL GROUP BY receiving_address)",
+        lambda m: m <= 0.25,
+    ),
+    ("refunds have no amount", "SELECT avg(amount) FROM {table} WHERE transaction_type = 'REFUND'", lambda m: m == 0),
+    (
+        "refunds are delivered",
+        "SELECT count(*) FROM {table} WHERE transaction_type = 'REFUND' GROUP BY transaction_type",
+        lambda m: m >= 0,
+    ),
+)
+
+
+def gate_with_user_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default checks and a team's own scalar queries in one suite, as ``refresh`` can enforce it."""
+    suite = [*Q.default_suite(), *[Q.query_check(*definition) for definition in USER_QUERIES]]
+    return Q.report(silver_rows(spark, tables_dir), suite).select("position", "metric", "status")
+
+
+def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows that break a stored row-level check, with the checks they break."""
+    suite = [(number, check) for number, check, _ in stored_suite(spark, tables_dir) if isinstance(check, Q.Check)]
+    return failed_rows(silver_rows(spark, tables_dir), suite)
+
+
 def gate_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the gold tables may be rebuilt, with the failed positions and one line per failure."""
     return Q.gate_verdict(spark, Q.score(silver_rows(spark, tables_dir), Q.default_suite()))
@@ -348,3 +379,31 @@ def custom_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         "SELECT max(amount) FROM {table} WHERE transaction_type = 'SALE'",
         lambda m: (m < F.lit(1e9)) & ~F.isnan(m),
     )
+
+
+# ---- deliveries and wallets -------------------------------------------------------------------
+
+
+def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest: one row per delivered file."""
+    return spark.read.parquet(f"{tables_dir}/landing_files.parquet")
+
+
+def deduplicated_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with each transaction once, however often its line was repeated or its file resent."""
+    return deliveries.deduplicated(landing(spark, tables_dir), landing_files(spark, tables_dir))
+
+
+def late_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each landing file that are older than the first day the file covers."""
+    return deliveries.late_rows(landing(spark, tables_dir), landing_files(spark, tables_dir))
+
+
+def repeated_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each hand-delivered file that repeat the line before them or the file's first delivery."""
+    return deliveries.repeated_lines(spark.read.parquet(f"{tables_dir}/landing_lines.parquet"))
+
+
+def wallet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each wallet sent and received, with how many others, and how risky it was."""
+    return wallet_profiles(silver_rows(spark, tables_dir))

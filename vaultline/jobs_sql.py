@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the jobs of ``vaultline.jobs`` return.
 
 Each constant reads the tables as views under their own names (``txn_landing``,
-``quality_checks``) and is named for the job result it computes. The tests run them with DuckDB
+``landing_files``, ``landing_lines``, ``quality_checks``) and is named for the job result it computes. The tests run them with DuckDB
 and compare their rows with the Spark jobs', so the cleansing rules are written down twice, in
 two engines: once as Spark column expressions and once as plain SQL.
 """
@@ -32,9 +32,7 @@ FROM txn_landing
 """
 
 # Rounding to two places on the double value; adding 0.0 turns a negative zero into zero.
-SILVER_ROWS_SQL = f"""
-WITH bronze AS ({BRONZE_ROWS_SQL})
-SELECT
+_SILVER_COLUMNS = f"""
   make_timestamp("timestamp" * 1000000) AS "timestamp",
   trim(sending_address, {_SPACES}) AS sending_address,
   trim(receiving_address, {_SPACES}) AS receiving_address,
@@ -48,9 +46,10 @@ SELECT
   trim(upper(age_group), {_SPACES}) AS age_group,
   round(TRY_CAST(risk_score AS DOUBLE), 2) + 0.0 AS risk_score,
   trim(upper(anomaly), {_SPACES}) AS anomaly
-FROM bronze
 """
 
+SILVER_ROWS_SQL = f"WITH bronze AS ({BRONZE_ROWS_SQL})\nSELECT {_SILVER_COLUMNS} FROM bronze"
+
 _WITH_SILVER = f"WITH silver AS ({SILVER_ROWS_SQL})\n"
 _WITH_BRONZE = f"WITH bronze AS ({BRONZE_ROWS_SQL})\n"
 _ACCEPTED = "('PURCHASE', 'SALE', 'TRANSFER', 'PHISHING', 'SCAM')"
@@ -332,3 +331,58 @@ FROM silver
 WHERE transaction_type = 'SALE'
 """
 )
+
+DEDUPLICATED_SILVER_SQL = f"""
+WITH lines AS (
+  SELECT "timestamp", NULLIF(sending_address, '') AS sending_address, NULLIF(receiving_address, '') AS receiving_address,
+    NULLIF(amount, '') AS amount, NULLIF(transaction_type, '') AS transaction_type,
+    NULLIF(location_region, '') AS location_region, NULLIF(ip_prefix, '') AS ip_prefix, login_frequency,
+    session_duration, NULLIF(purchase_pattern, '') AS purchase_pattern, NULLIF(age_group, '') AS age_group,
+    NULLIF(risk_score, '') AS risk_score, NULLIF(anomaly, '') AS anomaly, NULLIF(channel, '') AS channel, src_file
+  FROM txn_landing
+),
+arrivals AS (SELECT file_name, min(arrived_at) AS arrived_at FROM landing_files GROUP BY file_name),
+once AS (
+  SELECT lines.* EXCLUDE (src_file), count(*) AS deliveries,
+    first(src_file ORDER BY arrived_at NULLS LAST, src_file) AS first_file
+  FROM lines LEFT JOIN arrivals ON src_file = file_name GROUP BY ALL
+)
+SELECT {_SILVER_COLUMNS}, deliveries, first_file FROM once
+"""
+
+LATE_ROWS_PER_FILE_SQL = """
+SELECT src_file, CAST(min(arrived_at) AS DATE) AS arrival_day, count(*) AS row_count,
+  CASE WHEN min(first_day) IS NOT NULL THEN count(*) FILTER (WHERE "timestamp" < first_day) END AS late_rows
+FROM (SELECT *, epoch(try_strptime(nullif(regexp_extract(src_file, '^tx_([0-9]{8})_', 1), ''), '%Y%m%d')) AS first_day FROM txn_landing)
+LEFT JOIN (SELECT file_name, min(arrived_at) AS arrived_at FROM landing_files GROUP BY file_name) ON src_file = file_name
+GROUP BY src_file
+"""
+
+REPEATED_LINES_PER_FILE_SQL = """
+WITH placed AS (
+  SELECT file_name, line, row_number() OVER by_line AS place, lag(line) OVER by_line AS previous
+  FROM landing_lines WINDOW by_line AS (PARTITION BY file_name ORDER BY line_no, line)
+),
+body AS (SELECT * FROM placed WHERE place > 1)
+SELECT file_name, count(*) FILTER (WHERE place > 1) AS line_count,
+  count(*) FILTER (WHERE place > 2 AND line = previous) AS repeated_lines,
+  count(*) FILTER (WHERE place > 1 AND file_name LIKE '%\\_resend.csv' ESCAPE '\\'
+    AND (regexp_replace(file_name, '_resend[.]csv$', '.csv'), line) IN (SELECT (file_name, line) FROM body)) AS resent_lines
+FROM placed GROUP BY file_name
+"""
+
+# The order of adding changes the last digits of a total, so totals are rounded here.
+WALLET_PROFILE_SQL = _WITH_SILVER + """,
+sides AS (
+  SELECT sending_address AS wallet, receiving_address AS other, 1 AS sent, 0 AS received, 1 AS judged, * FROM silver
+  UNION ALL
+  SELECT receiving_address, sending_address, 0, 1, CASE WHEN sending_address = receiving_address THEN 0 ELSE 1 END, * FROM silver
+)
+SELECT wallet, sum(sent)::BIGINT AS sent_count, round(sum(CASE WHEN sent = 1 THEN amount ELSE 0 END), 4) AS sent_amount,
+  sum(received)::BIGINT AS received_count, round(sum(CASE WHEN received = 1 THEN amount ELSE 0 END), 4) AS received_amount,
+  count(DISTINCT other) FILTER (WHERE other != '' AND other != wallet) AS counterparties,
+  min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+  avg(risk_score) FILTER (WHERE judged = 1) AS mean_risk_score,
+  count(*) FILTER (WHERE judged = 1 AND anomaly = 'HIGH_RISK') AS high_risk_count
+FROM sides WHERE wallet != '' GROUP BY wallet
+"""

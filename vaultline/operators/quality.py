@@ -53,13 +53,16 @@ class Check:
     ``metric`` builds an aggregate ``Column`` for a given table, so a check naming a column the
     table lacks fails when it is bound, not when the suite is defined. ``rule`` maps the metric
     (a null metric read as 0) to a boolean ``Column``. ``describe`` renders the metric for the
-    report message.
+    report message. A check that judges single rows has ``breaks``, the condition of a row that
+    breaks it. A check on a scalar query has ``query`` (see ``query_check``) instead of a metric.
     """
 
     name: str
     metric: Callable[[DataFrame], Column]
     rule: Callable[[Column], Column]
     describe: Callable[[float], str] = field(default=lambda m: f"metric {m:g}")
+    breaks: Callable[[DataFrame], Column] | None = None
+    query: str | None = None
 
 
 def _col(df: DataFrame, name: str | None) -> Column:
@@ -86,15 +89,19 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond)
 
 
+def _row_check(name: str, breaks: Callable[[DataFrame], Column], describe: Callable[[float], str]) -> Check:
+    """A check that no row may break; its metric is the number of rows that do."""
+    return Check(name, lambda df: _count_if(breaks(df)), lambda m: m == 0, describe, breaks)
+
+
 def not_empty(name: str = "table has rows") -> Check:
     return Check(name, lambda df: F.count(F.lit(1)), lambda m: m > 0, lambda m: f"{m:.0f} rows")
 
 
 def not_null(column: str, name: str | None = None) -> Check:
-    return Check(
+    return _row_check(
         name or f"{column} has no nulls",
-        lambda df: _count_if(_col(df, column).isNull()),
-        lambda m: m == 0,
+        lambda df: _col(df, column).isNull(),
         lambda m: f"{m:.0f} null values in {column}",
     )
 
@@ -115,24 +122,29 @@ def accepted_values(column: str, values: Sequence[str], name: str | None = None)
     if values is None or len(values) == 0:
         raise CheckUnusable("the check lists no accepted values")
     accepted = list(values)
-    return Check(
+
+    def breaks(df: DataFrame) -> Column:
+        c = _col(df, column)
+        if not isinstance(df.schema[column].dataType, T.StringType):
+            raise CheckUnusable(f"column {column!r} is not text")
+        return c.isNotNull() & ~c.isin(*accepted)
+
+    return _row_check(
         name or f"{column} has accepted values",
-        lambda df: _count_if(_col(df, column).isNotNull() & ~_col(df, column).isin(*accepted)),
-        lambda m: m == 0,
+        breaks,
         lambda m: f"{m:.0f} values of {column} outside {', '.join(accepted)}",
     )
 
 
 def non_negative(column: str, name: str | None = None) -> Check:
-    def metric(df: DataFrame) -> Column:
+    def breaks(df: DataFrame) -> Column:
         c = _col(df, column)
         _require_numeric(df, column)
-        return _count_if(c < 0)
+        return c < 0
 
-    return Check(
+    return _row_check(
         name or f"{column} is not negative",
-        metric,
-        lambda m: m == 0,
+        breaks,
         lambda m: f"{m:.0f} negative values in {column}",
     )
 
@@ -141,15 +153,14 @@ def in_range(column: str, lo: float, hi: float, name: str | None = None) -> Chec
     """Non-null values below ``lo`` or above ``hi`` (NaN counts as above) must not occur."""
     lo_, hi_ = _limit(lo, "lower limit"), _limit(hi, "upper limit")
 
-    def metric(df: DataFrame) -> Column:
+    def breaks(df: DataFrame) -> Column:
         c = _col(df, column)
         _require_numeric(df, column)
-        return _count_if(c.isNotNull() & ((c < F.lit(lo_)) | (c > F.lit(hi_))))
+        return c.isNotNull() & ((c < F.lit(lo_)) | (c > F.lit(hi_)))
 
-    return Check(
+    return _row_check(
         name or f"{column} is within {lo_:g} and {hi_:g}",
-        metric,
-        lambda m: m == 0,
+        breaks,
         lambda m: f"{m:.0f} values of {column} outside [{lo_:g}, {hi_:g}]",
     )
 
@@ -202,6 +213,21 @@ def scalar_query_check(df: DataFrame, query: str, rule: Callable[[Column], Colum
     return first.select(metric.alias("metric"), passed.alias("passed"))
 
 
+def query_check(
+    name: str, query: str, rule: Callable[[Column], Column], describe: Callable[[float], str] | None = None
+) -> Check:
+    """A user's scalar SQL query as a check of a suite; the query names the table as ``{table}``.
+
+    Its metric is the first value of the first row. A query without rows, or one that cannot run,
+    is an ``ERROR``. It runs as a job of its own and is scored over whole tables only.
+    """
+
+    def metric(df: DataFrame) -> Column:
+        raise CheckUnusable("a query is scored over a whole table only")
+
+    return Check(name, metric, rule, describe or (lambda m: f"metric {m:g}"), query=query)
+
+
 def default_suite() -> list[Check]:
     """The seven checks that gate the gold tables, in report order."""
     return [
@@ -311,6 +337,18 @@ def _bind_all(
     return bound, kept
 
 
+def _score_query(df: DataFrame, position: int, check: Check) -> Score:
+    try:
+        result = df.sparkSession.sql(check.query, table=df).limit(1)
+        value = result.select(F.col(f"`{result.columns[0]}`").cast("double").alias("m0"))
+        rows = value.select("m0", _status_column(0, check)).collect()
+        if not rows:
+            raise CheckUnusable("the query gives no row")
+        return _scores_from_row(rows[0], [(position, check)])[0]
+    except Exception as error:
+        return _unusable(position, check.name, error)
+
+
 def score(df: DataFrame, checks: Sequence[Check], positions: Sequence[int] | None = None) -> list[Score]:
     """Score every check over ``df`` in one aggregate; errors are isolated per check.
 
@@ -318,11 +356,15 @@ def score(df: DataFrame, checks: Sequence[Check], positions: Sequence[int] | Non
     be resolved is an ``ERROR``. All resolved metrics then run in a single ``agg`` - one scan,
     partial aggregation on the executors, one row to the driver. If that job fails at run
     time, its checks are re-run one by one so a single failing metric cannot sink the others.
+    Checks on scalar queries run one by one.
     """
     positions = list(positions) if positions is not None else list(range(1, len(checks) + 1))
     results: dict[int, Score] = {}
     built: list[tuple[int, Check, Column]] = []
     for position, check in zip(positions, checks):
+        if check.query is not None:
+            results[position] = _score_query(df, position, check)
+            continue
         try:
             built.append((position, check, check.metric(df).cast("double")))
         except Exception as error:

@@ -113,13 +113,6 @@ def read_landing_text(
     if not parts:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [*columns, SOURCE_FILE]])
         return spark.createDataFrame([], schema)
-    # A column that is clean in one layout and dirty in another has two types: keep it as text.
-    types: dict[str, set[str]] = {}
-    for part in parts:
-        for name, kind in part.dtypes:
-            types.setdefault(name, set()).add(kind)
-    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
-    parts = [p.withColumns({c: F.col(f"`{c}`").cast("string") for c in p.columns if c in mixed}) for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
