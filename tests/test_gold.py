@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
