@@ -52,3 +52,18 @@ def test_planted_benchmark_items_are_found(spark):
     assert all(0.8 <= r.similarity <= 1 for r in found)
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_with_a_fifth_cut_off_are_found(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    items = [(i, [word() for _ in range(rng.randrange(30, 60))]) for i in range(90)]
+    rows, expected = [], {}
+    for item, words in items:
+        cut = int((0.1, 0.15, 0.2)[item % 3] * (len(words) - 4))  # of the item's five-word shingles
+        copied = words[cut:] if item % 2 else words[: len(words) - cut]
+        rows.append((item, " ".join([*(word() for _ in range(70)), *copied, *(word() for _ in range(70))])))
+        expected[item] = (item, round(1 - cut / (len(words) - 4), 9))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
+    found = find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: (r.item_id, r.similarity) for r in found} == expected

@@ -3,10 +3,11 @@
 1. Every five-word shingle of every document is looked up among the items' shingles. A hit at word
    ``p`` with the item's shingle ``q`` proposes the item-sized window that starts at ``p - q``. A
    window without a common shingle has similarity 0, so none is missed.
-2. Each window and each item gets a 64-bit SimHash of its words. The fingerprint is cut into
-   ``radius + 1`` blocks; fingerprints at most ``radius`` bits apart agree in at least one block, so
-   joining on (size, block) finds all of them.
-3. The found pairs are verified by exact similarity: the share of the item's shingle weight that the
+2. A window is compared with the items of its size that share one of their rarest shingles with it.
+   These shingles hold so much of an item's weight that no window without them is similar enough.
+   Each window and each item gets a 64-bit SimHash of its words; pairs whose fingerprints are further
+   apart than similar texts ever get are dropped.
+3. The other pairs are verified by exact similarity: the share of the item's shingle weight that the
    window has. Shingles that several items share weigh less.
 
 Only Spark's own functions run.
@@ -14,7 +15,9 @@ Only Spark's own functions run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.sources.checkpoints import materialised
@@ -53,15 +56,14 @@ def _simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
     return counted.select(*keys, print_.alias("fingerprint"))
 
 
-def _blocks(fingerprint: Column, radius: int) -> Column:
-    """The ``radius + 1`` numbered pieces of a fingerprint."""
-    edges = [round(i * 64 / (radius + 1)) for i in range(radius + 2)]
-    return F.array(
-        *[
-            F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)) * 64 + i
-            for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
-        ]
-    )
+def bits_apart(similarity: float) -> int:
+    """How many bits the fingerprints of texts with this share of common words may differ.
+
+    Each bit differs with probability ``acos(similarity) / pi``. Five standard deviations above the
+    mean leave out fewer than one similar text in 100,000.
+    """
+    share = math.acos(similarity) / math.pi
+    return math.ceil(64 * share + 5 * math.sqrt(64 * share * (1 - share)))
 
 
 def find_benchmark_passages(
@@ -72,7 +74,6 @@ def find_benchmark_passages(
     item_text: str = "text",
     item_key: str = "item_id",
     similarity: float = 0.8,
-    radius: int = 11,
 ) -> DataFrame:
     """One row per document and benchmark item that the document repeats.
 
@@ -114,23 +115,29 @@ def find_benchmark_passages(
     )
     windows = materialised(windows)
 
-    # 2. fingerprints within the radius
+    # 2. items that share a rare shingle and have a near fingerprint
     window_keys = ["doc", "body", "start", "size"]
-    prints = _simhash(windows, window_keys).withColumn("block", F.explode(_blocks(F.col("fingerprint"), radius)))
-    item_prints = (
-        _simhash(benchmark.dropDuplicates(["item_hash"]), ["item_hash", "size"])
-        .withColumnRenamed("fingerprint", "item_print")
-        .withColumn("block", F.explode(_blocks(F.col("item_print"), radius)))
+    parts = windows.select(*window_keys, F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle"))
+    item = Window.partitionBy("item_hash")
+    rarer = F.sum("weight").over(item.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
+    rare = (
+        weights.withColumn("needed", rarer <= (1 - similarity + 1e-6) * F.sum("weight").over(item))
+        .where("needed")
+        .join(benchmark.select("item_hash", "size").distinct(), "item_hash")
+        .select("item_hash", "size", "shingle")
     )
+    item_prints = _simhash(benchmark.dropDuplicates(["item_hash"]), ["item_hash"]).withColumnRenamed("fingerprint", "item_print")
     pairs = (
-        prints.join(hint(item_prints), ["size", "block"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= radius)
+        parts.join(hint(rare), ["size", "shingle"])
         .select(*window_keys, "item_hash")
         .distinct()
+        .join(_simhash(windows, window_keys), window_keys)
+        .join(hint(item_prints), "item_hash")
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= bits_apart(similarity))
+        .select(*window_keys, "item_hash")
     )
 
     # 3. exact weighted similarity
-    parts = windows.select(*window_keys, F.explode(F.array_distinct(_shingles(F.col("words")))).alias("shingle"))
     whole = weights.groupBy("item_hash").agg(F.sum("weight").alias("all_weight"))
     scored = (
         pairs.join(parts, window_keys)
