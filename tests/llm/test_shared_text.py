@@ -67,3 +67,10 @@ def test_items_with_a_fifth_cut_off_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
     found = find_benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert {r.doc_id: (r.item_id, r.similarity) for r in found} == expected
+
+
+def test_an_item_of_many_words_is_found(spark):
+    text = " ".join(f"w{i * i % 70001}" for i in range(66_000))
+    docs = spark.createDataFrame([(1, f"before it {text} after it"), (2, "w1 w2 w3 w4 w5 w6")], "doc_id long, text string")
+    found = find_benchmark_passages(docs, spark.createDataFrame([(7, text)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.similarity) for r in found] == [(1, 7, 2, 1.0)]

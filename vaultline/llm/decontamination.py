@@ -42,16 +42,16 @@ def _shingles(words: Column) -> Column:
 def _simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Fingerprint of the ``words`` array of each row: each bit is that of most words.
 
-    Sixteen sums count the 64 bits, four counters of 16 bits in each; longer windows than 65,535
-    words would overflow them and are counted in parts of that size by the callers' item limit.
+    Thirty-two sums count the 64 bits, two counters of 32 bits in each; no array has more words than
+    such a counter holds.
     """
-    lanes = [F.sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(0x0001000100010001))).alias(f"lane{k}") for k in range(16)]
+    lanes = [F.sum(F.shiftrightunsigned("word", k).bitwiseAND(F.lit(0x0000000100000001))).alias(f"lane{k}") for k in range(32)]
     counted = rows.select(*keys, F.explode("words").alias("word")).groupBy(*keys).agg(F.count("*").alias("n"), *lanes)
     print_ = F.lit(0).cast("long")
-    for k in range(16):
-        for lane in range(4):
-            ones = F.shiftrightunsigned(f"lane{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            bit = F.when(ones * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k + 16 * lane)).otherwise(F.lit(0).cast("long"))
+    for k in range(32):
+        for lane in range(2):
+            ones = F.shiftrightunsigned(f"lane{k}", 32 * lane).bitwiseAND(F.lit(0xFFFFFFFF))
+            bit = F.when(ones * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), k + 32 * lane)).otherwise(F.lit(0).cast("long"))
             print_ = print_.bitwiseOR(bit)
     return counted.select(*keys, print_.alias("fingerprint"))
 
@@ -83,7 +83,7 @@ def find_benchmark_passages(
     """
     words = F.array_remove(word_hashes(F.col(item_text)), F.xxhash64(F.lit("")))
     benchmark = items.select(F.col(item_key).alias("item"), words.alias("words"))
-    benchmark = benchmark.where(F.size("words").between(SHINGLE, 65535)).dropDuplicates(["item", "words"])
+    benchmark = benchmark.where(F.size("words") >= SHINGLE).dropDuplicates(["item", "words"])
     benchmark = materialised(benchmark.withColumn("size", F.size("words")).withColumn("item_hash", F.xxhash64("words")))
     placed = benchmark.select("item", "item_hash", "size", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
     total = benchmark.select("item_hash").distinct().count()
