@@ -16,10 +16,9 @@ from vaultline.llm.packing import crossover, evolve, pack_documents
 def test_pieces_hold_all_tokens_and_fill_sequences(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choice(["sun", "Mond", "l'été", "12", "  x", "\n\n", "don't"]) for _ in range(rng.randrange(900)))) for i in range(150)]
-    rows += [(200, None), (201, ""), (202, "word " * 6000), (203, "\t \u3000\n a<|endoftext|>b 🙂"), (204, "a b"), (205, "a b")]
+    rows += [(200, None), (201, ""), (202, "word " * 6000), (203, "\t \u3000\n a<|endoftext|>b 🙂"), (204, "a b"), (205, "a b"), (206, "x  <|endoftext|>  y <|endoftext|><|endoftext|>\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     packed = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).toPandas()
 

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same without look-ahead, which is slow; equal for texts without two white-space characters in a row.
 SPLIT_SINGLE_SPACES = SPLIT.replace(r"\s+(?!\S)|\s+", r"\s")
+#: Added token of the vocabulary; it stands for its text wherever that occurs.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 SPACE_RUN = re.compile(r"\s\s")
 
 
@@ -43,14 +45,14 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, text: str = "text", capac
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-        general = tiktoken.Encoding("general", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        quick = tiktoken.Encoding("quick", pat_str=SPLIT_SINGLE_SPACES, mergeable_ranks=ranks, special_tokens={})
+        general = tiktoken.Encoding("general", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+        quick = tiktoken.Encoding("quick", pat_str=SPLIT_SINGLE_SPACES, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
         for batch in batches:
             rows, pieces = [], []
             for row, value in enumerate(batch.column(place)):
                 value = value.as_py() or ""
                 encoding = general if SPACE_RUN.search(value) else quick
-                ids = np.array([*encoding.encode_ordinary(value), end_id], "<u4")
+                ids = np.array([*encoding.encode(value, allowed_special="all"), end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(min(first, len(ids)), len(ids) + 1, capacity)]
                 for number, (start, stop) in enumerate(zip(edges, edges[1:], strict=False)):
