@@ -24,5 +24,20 @@ def test_only_the_article_is_left(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def texts(spark, page: str) -> list[str]:
+    pages = [(n, f"https://d.org/{n}", page.format(n=n)) for n in range(5)]
+    return [r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_nested_containers_belong_to_the_article(spark):
+    page = '<div class="content"><p>one {n}</p><section><p>two {n}</p></section><div><div><p>three {n}</p></div></div></div>'
+    assert texts(spark, page) == [f"one {n}\ntwo {n}\nthree {n}" for n in range(5)]
+
+
+def test_text_repeated_inside_every_article_is_template(spark):
+    page = '<article><p>Tell a friend</p><h1>Title {n}</h1><p>text {n}</p><div class="box">By the editors</div><p>Tell a friend</p></article>'
+    assert texts(spark, page) == [f"Title {n}\ntext {n}" for n in range(5)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -1,9 +1,9 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
-Each page is read as a nest of containers (``body/div.ad``, ``body/article`` and so on). Containers
-that occur equally often on the same pages of a host form an equivalence class. Classes that cover
-enough pages and nest properly make up the host's template; the containers are its slots. The slot
-with the most text that differs between pages holds the articles, and its text is extracted.
+Each page is read as a nest of containers (``body/div.ad``, ``body/article`` and so on) with blocks of
+text in them. Containers and blocks that occur on the same pages of a host, equally often, form an
+equivalence class. Blocks of a class that covers enough pages and has several members are the host's
+template. The main text is what else a page says in its articles or, without these, in its body.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,9 +31,11 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
 CONTAINERS = {"body", "nav", "header", "footer", "aside", "main", "article", "section", "div", "form", "menu", "dialog"}
+#: Text on fewer different pages of a host is never taken for its template.
+LEAST_PAGES = 3
 #: Tags inside a line of text; every other tag ends the block before it.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Containers that never hold an article, by tag or by a word of their class, id or role.
+#: Containers beside the article, by tag or by a word of their class, id or role.
 SIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 SIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -95,50 +98,59 @@ def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield tuple(path), text
 
 
-def slot_of(path: tuple[str, ...]) -> str | None:
-    """The template slot that a block belongs to: up to the article if there is one; None in side containers."""
-    article = next((i for i, p in enumerate(path) if p.split(".")[0] in ("article", "main")), None)
-    for depth, name in enumerate(path):
-        if _is_side(name, article is not None and depth > article):
-            return None
-    return "/".join(path if article is None else path[: article + 1])
+def main_blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks outside side containers; only those in articles if these hold most of the text."""
+    blocks = [b for b in text_blocks_of(page) if not any(p.split(".")[0] in SIDE_TAGS for p in b[0])]
 
+    def is_main(path: tuple[str, ...]) -> bool:
+        article = next((i for i, p in enumerate(path) if p.split(".")[0] in ("article", "main")), len(path))
+        return not any(_is_side(p, i > article) for i, p in enumerate(path))
 
-def _template_slots(pages: DataFrame, least_share: float) -> DataFrame:
-    """The main slot of each host: ``host``, ``slot``."""
+    kept = {path for path in dict.fromkeys(path for path, _ in blocks) if is_main(path)}
+    blocks = [b for b in blocks if b[0] in kept]
+    inside = [b for b in blocks if any(p.split(".")[0] in ("article", "main") for p in b[0])]
+    return inside if 2 * sum(len(t) for _, t in inside) >= sum(len(t) for _, t in blocks) else blocks
 
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def tokens_of(blocks: list[tuple[tuple[str, ...], str]]) -> list[int]:
+    """A number for each block: its containers, its text and how often both came before on the page."""
+    seen: Counter[tuple] = Counter()
+    tokens = []
+    for block in blocks:
+        seen[block] += 1
+        tokens.append(hash_text([*block[0], block[1], str(seen[block])]))
+    return tokens
+
+
+def _template_texts(pages: DataFrame, least_share: float) -> DataFrame:
+    """The template blocks of each host: ``host``, ``template`` (array of tokens)."""
+
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for number, host, page in zip(batch["id"], batch["host"], batch["html"], strict=True):
-                found: dict[str, list] = {}
-                for path, text in text_blocks_of(page or ""):
-                    if (slot := slot_of(path)) is not None:
-                        entry = found.setdefault(slot, [0, 0, []])
-                        entry[0] += 1
-                        entry[1] += len(text)
-                        entry[2].append(text)
-                rows += [(number, host, slot, chars, hash_text(texts)) for slot, (_, chars, texts) in found.items()]
-            yield pd.DataFrame(rows, columns=["id", "host", "slot", "chars", "content"])
-
-    seen = pages.mapInPandas(slots, "id long, host string, slot string, chars long, content long")
-    # the sum of hashed page numbers stands for the vector of pages on which the slot occurs
-    classes = seen.groupBy("host", "slot").agg(
-        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("vector"),
-        F.count("*").alias("pages"),
-        F.sum("chars").alias("chars"),
-        (F.min("content") != F.max("content")).alias("varies"),
+            for host, page in zip(batch["host"], batch["html"], strict=True):
+                if blocks := main_blocks_of(page or ""):
+                    found = tokens_of(blocks)
+                    content = hash_text([str(t) for t in found])
+                    rows += [(host, token, True, content) for token in found]
+                    containers = {path[:depth] for path, _ in blocks for depth in range(1, len(path) + 1)}
+                    rows += [(host, hash_text(list(path)), False, content) for path in containers]
+            yield pd.DataFrame(rows, columns=["host", "token", "is_text", "content"])
+
+    seen = pages.mapInPandas(tokens, "host string, token long, is_text boolean, content long")
+    # the sum of hashed contents stands for the vector of pages with the token; copies of a page count once
+    vectors = (
+        seen.withColumn("content", F.xxhash64("content").cast("decimal(20,0)"))
+        .groupBy("host", "token", "is_text")
+        .agg(F.sum_distinct("content").alias("vector"), F.count_distinct("content").alias("pages"))
+        .where(F.col("pages") >= LEAST_PAGES)
     )
-    members = Window.partitionBy("host", "vector")
-    host = Window.partitionBy("host")
-    weighed = (
-        classes.withColumn("class_chars", F.sum("chars").over(members))
-        .withColumn("most", F.max("pages").over(host))
+    frequent = (
+        vectors.withColumn("most", F.max("pages").over(Window.partitionBy("host")))
         .where(F.col("pages") >= least_share * F.col("most"))
+        .withColumn("members", F.count("*").over(Window.partitionBy("host", "vector")))
     )
-    article = F.col("slot").rlike(r"/(article|main)(\.[^/]*)?$")
-    best = Window.partitionBy("host").orderBy(F.desc(article), F.desc("varies"), F.desc("class_chars"), F.desc("chars"), "slot")
-    return weighed.withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "slot")
+    return frequent.where("is_text and members > 1").groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def hash_text(texts: list[str]) -> int:
@@ -150,21 +162,22 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", page:
     """``key``, ``url``, ``text`` and ``n_chars`` of every page.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by line breaks. A page that lacks its host's main slot gives all text outside menus,
-    notices and other side containers. A null or empty page gives an empty text. A single page of a
-    host is its own template.
+    joined by line breaks. Text that at least ``least_share`` of a host's pages repeat is left out, unless
+    a page has no other. A null or empty page gives an empty text. Hosts with one or two different
+    pages show no template, so only menus, notices and other side containers are left out there.
     """
     source = pages.select(F.col(key), F.col(url), F.col(page), host_of(F.col(url)).alias("host"))
-    main = _template_slots(source.select(F.col(key).cast("long").alias("id"), "host", F.col(page).alias("html")), least_share)
+    template = _template_texts(source.select("host", F.col(page).alias("html")), least_share)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
-            for value, slot in zip(batch[page], batch["slot"], strict=True):
-                blocks = [(slot_of(path), text) for path, text in text_blocks_of(value or "")]
-                inside = [text for place, text in blocks if place == slot]
-                texts.append("\n".join(inside or [text for place, text in blocks if place is not None]))
+            for value, repeated in zip(batch[page], batch["template"], strict=True):
+                blocks = main_blocks_of(value or "")
+                known = set() if repeated is None else set(repeated)
+                own = [text for (_, text), token in zip(blocks, tokens_of(blocks), strict=True) if token not in known] if known else []
+                texts.append("\n".join(own or [text for _, text in blocks]))
             yield pd.DataFrame({key: batch[key], url: batch[url], "text": texts, "n_chars": [len(t) for t in texts]})
 
     schema = source.select(key, url).schema.add("text", "string").add("n_chars", "long")
-    return source.join(main, "host", "left").select(key, url, page, "slot").mapInPandas(extract, schema)
+    return source.join(template, "host", "left").select(key, url, page, "template").mapInPandas(extract, schema)
