@@ -34,6 +34,12 @@ def test_nested_containers_belong_to_the_article(spark):
     assert texts(spark, page) == [f"one {n}\ntwo {n}\nthree {n}" for n in range(5)]
 
 
+def test_a_word_of_its_class_does_not_discard_an_article(spark):
+    for tag, name in (("article", "post has-comments"), ("article", "sponsored post"), ("div", "content has-sidebar"), ("div", "social content")):
+        page = f'<{tag} class="{name}"><p>text of page {{n}}</p></{tag}><div class="comments">Me {{n}}</div>'
+        assert texts(spark, page) == [f"text of page {n}" for n in range(5)]
+
+
 def test_text_repeated_inside_every_article_is_template(spark):
     page = '<article><p>Tell a friend</p><h1>Title {n}</h1><p>text {n}</p><div class="box">By the editors</div><p>Tell a friend</p></article>'
     assert texts(spark, page) == [f"Title {n}\ntext {n}" for n in range(5)]

@@ -30,12 +30,14 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
+#: Class names that say what a container has or lacks, not what it is.
+QUALIFIERS = re.compile(r"(?<![\w-])(?:has|with|without|no)[-_][\w-]*")
 CONTAINERS = {"body", "nav", "header", "footer", "aside", "main", "article", "section", "div", "form", "menu", "dialog"}
 #: Text on fewer different pages of a host is never taken for its template.
 LEAST_PAGES = 3
 #: Tags inside a line of text; every other tag ends the block before it.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Containers beside the article, by tag or by a word of their class, id or role.
+#: Containers beside the article, by tag or, if most of the page lies elsewhere, by a word of their class, id or role.
 SIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 SIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -45,7 +47,7 @@ SIDE_WORDS = set(
 
 
 def _container(tag: str, attributes: str) -> str:
-    names = sorted({w for m in NAMES.finditer(attributes) for w in WORDS.findall((m[1] or m[2] or m[3] or "").lower())})
+    names = sorted({w for m in NAMES.finditer(attributes) for w in WORDS.findall(QUALIFIERS.sub("", (m[1] or m[2] or m[3] or "").lower()))})
     return ".".join([tag, *names])
 
 
@@ -59,6 +61,7 @@ def _is_side(name: str, inside_article: bool) -> bool:
 def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Each block of text, cleaned, with the containers around it. Unclosed elements are tolerated."""
     path: list[str] = ["body"]
+    leads: set[str] = set()
     pieces: list[str] = []
     at = 0
 
@@ -83,6 +86,10 @@ def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         if not match[2]:
             opened = _container(tag, match[4])
+            if tag in ("article", "main") and not any(lead.split(".")[0] == tag for lead in leads):
+                leads.add(opened)
+            if opened in leads:
+                opened = tag  # the first article and those like it are no side containers, whatever their class
             if tag in ("article", "main") and not any(p.split(".")[0] in ("article", "main") for p in path) and not _is_side(opened, False):
                 # an article never lies in a menu or notice; such a container was left open
                 while any(_is_side(p, False) for p in path):
@@ -101,10 +108,15 @@ def text_blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 def main_blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The blocks outside side containers; only those in articles if these hold most of the text."""
     blocks = [b for b in text_blocks_of(page) if not any(p.split(".")[0] in SIDE_TAGS for p in b[0])]
+    sizes: Counter[tuple[str, ...]] = Counter()
+    for path, text in blocks:
+        for depth in range(1, len(path) + 1):
+            sizes[path[:depth]] += len(text)
+    whole = sizes["body",]
 
     def is_main(path: tuple[str, ...]) -> bool:
         article = next((i for i, p in enumerate(path) if p.split(".")[0] in ("article", "main")), len(path))
-        return not any(_is_side(p, i > article) for i, p in enumerate(path))
+        return not any(_is_side(p, i > article) and 2 * sizes[path[: i + 1]] < whole for i, p in enumerate(path))
 
     kept = {path for path in dict.fromkeys(path for path, _ in blocks) if is_main(path)}
     blocks = [b for b in blocks if b[0] in kept]
