@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from vaultline.llm import repeated_text
 from vaultline.llm.repeated_text import remove_repeated_text
 
 
@@ -40,5 +41,23 @@ def test_removes_exactly_the_strings_that_start_earlier(spark):
     assert found(docs) == expected(rows, 100)
 
 
+def test_strings_of_a_crowded_anchor_are_dealt_out_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWDED_ROWS", 5)
+    sorted_rows = spark.sparkContext.accumulator(0)
+    compare = repeated_text._later_strings
+
+    def counted(rows, length):
+        sorted_rows.add(len(rows))
+        return compare(rows, length)
+
+    monkeypatch.setattr(repeated_text, "_later_strings", counted)
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line, longer = text(60), text(130)
+    rows = [(i, text(150) + (line if i % 3 else longer) + text(150)) for i in range(60)]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)) == expected(rows, 100)
+    assert sorted_rows.value < 40  # the line alone is in 40 texts
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -9,6 +9,7 @@ smallest hash. Equal strings have equal anchors, so only suffixes at anchors nee
    splitters deal the suffixes out by their leading bytes; each bucket sorts its strings by multikey
    quicksort, eight bytes at a time, and goes on only with those that still tie. Equal leading bytes
    never part, so no pair of equal strings lies across a boundary.
+   Strings of an anchor that very many places share are dealt out one by one, by all their bytes.
 3. The strings found cover the bytes that are removed.
 """
 
@@ -29,6 +30,10 @@ from vaultline.sources.checkpoints import materialised
 ANCHOR = 32
 #: Bytes of strings that a bucket sorts at a time, if their leading bytes allow a cut.
 SORT_BYTES = 8 << 20
+#: Anchors with more rows than this to compare are crowded: their strings do not go to one bucket together.
+CROWDED_ROWS = 32768
+#: Marks the strings of a crowded anchor.
+CROWDED = 1 << 62
 
 
 def anchors(block: Block, length: int) -> tuple[np.ndarray, ...]:
@@ -126,9 +131,11 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
         _anchor_rows(docs, key, text, length)
         .withColumn("earlier", F.min(place).over(around) != place)
         .withColumn("differs", F.min("covered").over(anchor) != F.max("covered").over(anchor))
+        .withColumn("crowded", F.count("*").over(anchor) > CROWDED_ROWS)
         .where("earlier or differs")
     )
-    marked = judged.groupBy("doc").agg(F.collect_set(F.when(F.col("earlier"), F.col("mark")).otherwise(-F.col("mark"))).alias("marks"))
+    compared_mark = -F.when(F.col("crowded"), F.col("mark") + CROWDED).otherwise(F.col("mark"))
+    marked = judged.groupBy("doc").agg(F.collect_set(F.when(F.col("earlier"), F.col("mark")).otherwise(compared_mark)).alias("marks"))
     marked = materialised(marked)
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
@@ -140,7 +147,12 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
                 if compared:
                     doc, value = doc.as_py(), value.as_buffer().to_pybytes()
                     for mark in compared:
-                        start, count, offset = -mark >> 14, (-mark >> 7) & 127, -mark & 127
+                        crowded, mark = divmod(-mark, CROWDED)
+                        start, count, offset = mark >> 14, (mark >> 7) & 127, mark & 127
+                        if crowded:
+                            # the whole string leads, so nothing else needs comparing
+                            rows += [(value[s : s + length], doc, s, None) for s in range(start, start + count)]
+                            continue
                         rows.append((value[start + offset : start + offset + ANCHOR], doc, start, value[start : start + count + length - 1]))
             if rows:
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.binary(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
@@ -148,22 +160,32 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
-        size, leading = 0, None
+        size, leading, whole = 0, None, None
         for batch in batches:
+            repeats = []
             for lead, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if row[2] is None:
+                    # sorted by place, so that only the first of equal strings is not a repeat
+                    if lead == whole:
+                        repeats.append((row[0], row[1], row[1] + length))
+                    whole = lead
+                    continue
                 if size > SORT_BYTES and lead != leading:
                     yield _later_strings(rows, length)
                     rows, size = [], 0
                 rows.append(tuple(row))
                 size += len(row[2])
                 leading = lead
+            if repeats:
+                columns = [pa.array(c, pa.int64()) for c in zip(*repeats, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "stop"])
         if rows:
             yield _later_strings(rows, length)
 
     # joined in the same way for both uses, so that the texts are shuffled once
     beside = source.join(marked, "doc", "left").select("doc", "text", "marks")
     spread = beside.mapInArrow(suffixes, "leading binary, doc long, start long, covered binary")
-    later = spread.repartitionByRange("leading").sortWithinPartitions("leading").mapInArrow(compare, "doc long, start long, stop long")
+    later = spread.repartitionByRange("leading").sortWithinPartitions("leading", "doc", "start").mapInArrow(compare, "doc long, start long, stop long")
     spans = later.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
