@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm import language, quality, shared_lines
+from vaultline.llm.collocations import collocations
 from vaultline.llm.decontamination import find_benchmark_passages
 from vaultline.llm.jaccard_join import similar_components
 from vaultline.llm.neighbours import nearest_neighbours
+from vaultline.llm.odd_sketches import near_copies
 from vaultline.llm.packing import pack_documents
 from vaultline.llm.page_text import extract_text
 from vaultline.llm.repeated_text import remove_repeated_text
 from vaultline.llm.url_model import UrlRule, judge_urls
+from vaultline.llm.vector_codes import codebook_digest, encode_vectors, train_codebooks
+from vaultline.sources.checkpoints import materialised
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +94,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier, as counts and a digest."""
     left = remove_repeated_text(_table(spark, folder, "documents"))
     return left.withColumn("kept_sha256", F.sha2("remaining", 256)).drop("remaining")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-part code for every embedding, with its error and the error of all embeddings of its label."""
+    vectors = _table(spark, folder, "embeddings")
+    codebooks = train_codebooks(vectors)
+    coded = materialised(encode_vectors(vectors, codebooks, keep=["label"]))
+    per_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    with_label = coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return with_label.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 five-word shingles, and the one to keep of each."""
+    return near_copies(_table(spark, folder, "documents"), shingle=5, percent=85)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations(_table(spark, folder, "documents")).withColumnRenamed("grp", "lang")
