@@ -27,7 +27,7 @@ from vaultline.sources.checkpoints import materialised
 
 NO_GROUP = "und"
 #: Phrases that a task's filter holds before it is passed on, and words of the corpus per slice.
-FILTER_ENTRIES, SLICE_WORDS = 1 << 22, 1 << 20
+FILTER_ENTRIES, SLICE_WORDS = 1 << 21, 1 << 20
 #: Bits of the bitmap of frequent parts.
 SIEVE_BITS = 26
 
