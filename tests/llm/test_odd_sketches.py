@@ -7,7 +7,8 @@ import re
 
 import numpy as np
 
-from vaultline.llm.odd_sketches import SAMPLES, minhashes, most_odd_bits, near_copies, odd_sketch
+from vaultline.llm.odd_sketches import SAMPLE_BITS, SHINGLE_BITS, minhashes, most_odd_bits, near_copies, odd_sketch
+from vaultline.llm.text_arrays import mixed
 
 SCHEMA = "doc_id long, text string, sketch string, component string"
 
@@ -61,15 +62,17 @@ def test_no_texts(spark):
     assert sorted(map(tuple, repeated.collect())) == [(1, 0, 1, True), (2, 1, 2, True), (2, 1, 2, True)]
 
 
+def _apart(x, y):
+    return int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
+
+
 def test_sketches_of_similar_sets_are_close():
     rng = np.random.default_rng(1)
-    limit, missed = most_odd_bits(85), 0
+    limit = most_odd_bits(85)
     for _ in range(300):
         tokens = rng.integers(0, 1 << 63, 1085, dtype=np.uint64) * np.uint64(2)
         a, b = (np.unique(t) for t in (tokens[:1004], tokens[81:]))  # 923 of 1085 in common
-        x, y = odd_sketch(minhashes(a)), odd_sketch(minhashes(b))
-        missed += int(np.bitwise_count((x ^ y).view(np.uint64)).sum()) > limit
-    assert not missed
-    other = odd_sketch(minhashes(np.unique(rng.integers(0, 1 << 63, 1000, dtype=np.uint64))))
-    assert int(np.bitwise_count((x ^ other).view(np.uint64)).sum()) > limit
-    assert SAMPLES == 120
+        assert _apart(*(odd_sketch(mixed(minhashes(t)), SAMPLE_BITS) for t in (a, b))) <= limit
+        assert 100 < _apart(odd_sketch(a, SHINGLE_BITS), odd_sketch(b, SHINGLE_BITS)) <= 162
+    other = np.unique(rng.integers(0, 1 << 63, 1000, dtype=np.uint64) * np.uint64(2))
+    assert _apart(*(odd_sketch(mixed(minhashes(t)), SAMPLE_BITS) for t in (a, other))) > limit

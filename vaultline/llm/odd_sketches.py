@@ -3,13 +3,15 @@
 Each set of shingles gets MinHash samples, cut into bands; sets that agree in a whole band are
 candidates. The samples are also folded into an odd sketch, a small bitmap in which each sample flips
 one bit. Where two sketches differ, an odd number of differing samples fell on the bit, so the bits of
-their XOR count how far the sets are apart, and most precisely so for similar sets. Candidates whose
-sketches are close are then confirmed on their full sets.
+their XOR count how far the sets are apart, and most precisely so for similar sets. A second, larger
+sketch holds the shingles themselves. Its XOR never has more bits than there are shingles that only one
+of the sets has, so too many bits rule a pair out for certain. Candidates whose sketches are close are
+then confirmed on their full sets.
 
 Texts with the same set form one class, and only classes are compared. The classes of a band meet the
-smallest class among them first, each being confirmed with the one that its sketch is closest to. Later
-only classes that are still in different components are compared, so a large group of near copies costs
-a comparison per member and not one per pair.
+most central class among them first, each being confirmed with the one that its sketch is closest to.
+Later only classes that are still in different components are compared, so a large group of near copies
+costs a comparison per member and not one per pair.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from vaultline.sources.checkpoints import materialised
 #: Two sets that share 85 of 100 shingles agree in none of the bands once in a million pairs.
 BANDS, BAND_SAMPLES = 24, 5
 SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 256
+#: Bits of the sketch of the samples, and of the sketch of all shingles.
+SAMPLE_BITS, SHINGLE_BITS = 256, 2048
 #: Up to this many document keys (some tens of MB) are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -47,17 +50,17 @@ def minhashes(tokens: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Four 64-bit words in which each sample has flipped one of 256 bits."""
-    bits = np.bincount((mixed(samples + _ADDED) >> np.uint64(56)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+def odd_sketch(values: np.ndarray, bits: int) -> np.ndarray:
+    """``bits`` bits, each flipped by the hashed values that fall on it, as 64-bit words."""
+    flips = np.bincount((values >> np.uint64(65 - bits.bit_length())).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
 def most_odd_bits(percent: int) -> int:
-    """In how many bits the sketches of sets with this Jaccard index can differ, but for one pair in a million."""
+    """In how many bits the sample sketches of sets with this Jaccard index differ at most, but for one pair in a million."""
     apart = 1 - percent / 100
     samples = SAMPLES * apart + 5 * math.sqrt(SAMPLES * apart * (1 - apart))
-    return math.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * samples)))
+    return math.ceil(SAMPLE_BITS / 2 * (1 - (1 - 2 / SAMPLE_BITS) ** (2 * samples)))
 
 
 def _summarise(docs: DataFrame, shingle: int) -> DataFrame:
@@ -77,25 +80,41 @@ def _summarise(docs: DataFrame, shingle: int) -> DataFrame:
                     done.add(name)
                     samples = minhashes(tokens)
                     banded = mixed((samples * _FACTORS).reshape(BANDS, -1).sum(1) + _ADDED[:BANDS])
-                    bands[row], sketches[row] = banded.view(np.int64), odd_sketch(samples)
+                    bands[row] = banded.view(np.int64)
+                    sketches[row] = np.concatenate([odd_sketch(mixed(samples + _ADDED), SAMPLE_BITS), odd_sketch(tokens, SHINGLE_BITS)])
             lists = [pa.array(c, pa.list_(pa.int64())) for c in (bands, sketches)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(classes), pa.array(sizes), *lists], names=["doc", "class", "n", "bands", "sketch"])
 
     return docs.mapInArrow(summarise, schema)
 
 
-def _odd_bits(a: str, b: str) -> str:
-    return " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_BITS // 64))
+def _odd_bits(a: str, b: str, first: int, bits: int) -> str:
+    return "(" + " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(first, first + bits // 64)) + ")"
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of classes whose full sets are similar."""
+def _close(a: str, b: str, percent: int) -> str:
+    """Whether the sets ``a`` and ``b`` (structs of ``n`` and ``sketch``) can be similar enough."""
+    samples = _odd_bits(f"{a}.sketch", f"{b}.sketch", 0, SAMPLE_BITS)
+    shingles = _odd_bits(f"{a}.sketch", f"{b}.sketch", SAMPLE_BITS // 64, SHINGLE_BITS)
+    return f"{samples} <= {most_odd_bits(percent)} and (100 + {percent}) * {shingles} <= (100 - {percent}) * ({a}.n + {b}.n)"
+
+
+def _sets(classes: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """``class`` and its ``tokens``, computed from one document (``doc``) of each of the given classes."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(set_print(tokens), tokens.tobytes()) for _, tokens in shingle_sets(batch.column(0), shingle)]
             yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in sets], t) for i, t in enumerate((pa.int64(), pa.binary()))], names=["class", "tokens"])
 
+    bearers = materialised(classes.select("doc"))
+    near = F.broadcast(bearers) if bearers.count() <= BROADCAST_ROWS else bearers
+    return docs.join(near, "doc", "left_semi").select("text").mapInArrow(build, "class long, tokens binary")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of classes whose full sets are similar."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
@@ -105,10 +124,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, shingle: i
                 good[i] = 100 * (len(x) + len(y) - union) >= percent * union
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(good)) for c in batch.columns[:2]], names=["a", "b"])
 
-    # one document of each class in a pair
-    bearers = materialised(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("doc"))
-    near = F.broadcast(bearers) if bearers.count() <= BROADCAST_ROWS else bearers
-    sets = docs.join(near, "doc", "left_semi").select("text").mapInArrow(build, "class long, tokens binary")
+    sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class"), docs, shingle)
     of_a, of_b = (sets.select(F.col("class").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
     return pairs.select("a", "b").join(of_b, "b").join(of_a, "a").select("a", "b", "of_a", "of_b").mapInArrow(confirm, "a long, b long")
 
@@ -127,25 +143,27 @@ def near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", shingl
     documents = summary.select("doc", "class", "n")
     classes = summary.where("n > 0").groupBy("class").agg(F.min("doc").alias("doc"))
     marked = summary.where("bands is not null")
-    sketches = marked.groupBy("class").agg(F.any_value("sketch").alias("sketch"))
-    near = f"<= {most_odd_bits(percent)}"
-
-    # classes that agree in a band, each with the smallest of them; classes alone in their bands drop out
-    banded = marked.select(F.explode("bands").alias("band"), "class")
-    first = banded.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a != last").select("band", "a")
-    shared = materialised(banded.join(first, "band").distinct())
-    of_a, of_b = (sketches.select(F.col("class").alias(c), F.col("sketch").alias(f"of_{c}")) for c in "ab")
-    pairs = shared.where("a != class").select("a", F.col("class").alias("b")).distinct().join(of_a, "a").join(of_b, "b")
-    pairs = pairs.selectExpr("a", "b", f"{_odd_bits('of_a', 'of_b')} as odd").where(f"odd {near}")
+    sketches = marked.groupBy("class").agg(F.any_value(F.struct("n", "sketch")).alias("set"))
+
+    # classes that agree in a band, each with the most central of them; classes alone in their bands drop out
+    banded = marked.select(F.explode("bands").alias("band"), "class").distinct()
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialised(banded.join(sizes, "band"))
+    central = shared.groupBy("class").agg(F.sum("size").alias("agreements"))
+    leaders = shared.join(central, "class").groupBy("band").agg(F.max(F.struct("agreements", "class")).alias("most")).select("band", "most.class")
+    pairs = shared.join(leaders.withColumnRenamed("class", "a"), "band").where("a != class").select("a", F.col("class").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(sketches.select(F.col("class").alias(side), F.col("set").alias(f"of_{side}")), side)
+    pairs = pairs.where(_close("of_a", "of_b", percent)).selectExpr("a", "b", f"{_odd_bits('of_a.sketch', 'of_b.sketch', 0, SAMPLE_BITS)} as odd")
     closest = materialised(pairs.groupBy("b").agg(F.min(F.struct("odd", "a")).alias("best")).select("best.a", "b"))
     groups = connected_components(_confirmed(closest, classes, docs, shingle, percent))
 
     # classes that agree in a band and are not yet in one component
     placed = shared.join(groups.withColumnRenamed("node", "class"), "class", "left").select("band", "class", F.coalesce("component", "class").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-    open_ones = materialised(placed.join(split, "band").join(sketches, "class").select("band", "class", "component", "sketch"))
-    x, y = (open_ones.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "sketch")]) for side in "xy")
-    apart = f"x_component != y_component and x_class < y_class and {_odd_bits('x_sketch', 'y_sketch')} {near}"
+    open_ones = materialised(placed.join(split, "band").join(sketches, "class"))
+    x, y = (open_ones.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "set")]) for side in "xy")
+    apart = f"x_component != y_component and x_class < y_class and {_close('x_set', 'y_set', percent)}"
     rest = x.join(y, "band").where(apart).selectExpr("x_class as a", "y_class as b").distinct()
     tested = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = materialised(rest.join(tested, ["a", "b"], "left_anti"))
