@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("refresh", help="rebuild archive, bronze and silver; gold only if the gate passes")
     run.add_argument("--landing", required=True, help="folder holding the landing CSV files")
-    run.add_argument("--manifest", required=True, help="Parquet table of file_name, delimiter, header")
+    run.add_argument("--manifest", help="Parquet table of file_name, delimiter, header; by default the files' first lines tell")
     run.add_argument("--store", required=True, help="shared folder of the versioned tables")
     run.add_argument("--exports", help="folder for the fixed-path Parquet exports")
     run.add_argument("--checkpoints", help="shared folder for intermediate copies, unless spark.checkpoint.dir is set")
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.checkpoints and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoints)
-    manifest = spark.read.parquet(args.manifest)
+    manifest = spark.read.parquet(args.manifest) if args.manifest else None
     try:
         outcome = refresh(spark, args.landing, manifest, TableStore(spark, args.store), exports_dir=args.exports)
     except RefreshBlocked as blocked:

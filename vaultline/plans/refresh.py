@@ -18,6 +18,7 @@ from vaultline.operators import quality as Q
 from vaultline.plans import gold
 from vaultline.plans.silver import cleanse
 from vaultline.schema import to_bronze
+from vaultline.sources.dropped import load_lines, read_lines
 from vaultline.sources.landing import read_landing_text
 from vaultline.sources.tables import TableStore, export_parquet
 
@@ -29,14 +30,26 @@ GOLD_TOP = "gold_top_latest_sales"
 TABLES = (BRONZE, RAW_ARCHIVE, SILVER, GOLD_RISK, GOLD_TOP)
 
 
-def ingest(spark: SparkSession, landing_root: str, manifest, store: TableStore) -> DataFrame:
+def ingest(spark: SparkSession, landing_root: str, manifest, store: TableStore, archive_path: str | None = None) -> DataFrame:
     """Archive every landing line as text, then build bronze from the archive.
 
     The CSV text is parsed once: bronze is a projection of the stored archive. A file whose
-    header lacks a contract column stops the job before anything is written.
+    header lacks a contract column stops the job before anything is written. With ``archive_path``
+    the archive is also exported there, in place of the previous one.
+
+    Without a manifest (None), the files' own headers and delimiters are used. The archive then holds the
+    lines as they are, and lines that do not fit go to the ``rejected_lines`` table.
     """
+    if manifest is None:
+        archive = spark.read.parquet(store.replace(RAW_ARCHIVE, read_lines(spark, landing_root)))
+        load_lines(archive, store)
+        if archive_path:
+            export_parquet(archive, archive_path)
+        return store.read(BRONZE)
     raw = read_landing_text(spark, landing_root, manifest)
     archive = spark.read.parquet(store.replace(RAW_ARCHIVE, raw))
+    if archive_path:
+        export_parquet(archive, archive_path)
     return spark.read.parquet(store.replace(BRONZE, to_bronze(archive)))
 
 
@@ -54,9 +67,9 @@ def _publish(store: TableStore, name: str, df: DataFrame, export_path: str | Non
         export_parquet(store.spark.read.parquet(path), export_path)
 
 
-def build_gold(store: TableStore, exports_dir: str | None = None) -> None:
-    """Rebuild both gold tables from stored silver, as two concurrent Spark jobs."""
-    silver = store.read(SILVER)
+def build_gold(store: TableStore, exports_dir: str | None = None, silver: DataFrame | None = None) -> None:
+    """Rebuild both gold tables from silver (by default the stored table), as two concurrent Spark jobs."""
+    silver = store.read(SILVER) if silver is None else silver
     builds = {GOLD_RISK: gold.risk_by_region(silver), GOLD_TOP: gold.top_latest_sales(silver)}
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
         futures = [
@@ -101,13 +114,13 @@ def refresh(
     exports_dir: str | None = None,
     checks: list[Q.Check] | None = None,
 ) -> RefreshOutcome:
-    """Rebuild every layer; gold only when the quality gate passes.
+    """Rebuild every layer; gold only when the quality gate passes. ``manifest`` may be None, as in ``ingest``.
 
     Returns the per-table summary ``(table_name, row_count, refreshed)``. When the gate fails,
     raises ``RefreshBlocked`` listing every failed check; its ``outcome`` carries the summary.
     A rerun on the same input gives the same tables.
     """
-    ingest(spark, landing_root, manifest, store)
+    ingest(spark, landing_root, manifest, store, f"{exports_dir}/{RAW_ARCHIVE}" if exports_dir else None)
     silver = build_silver(store, f"{exports_dir}/{SILVER}" if exports_dir else None)
     scores = Q.score(silver, Q.default_suite() if checks is None else checks)
     failed = Q.failures(scores)

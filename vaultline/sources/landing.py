@@ -8,6 +8,7 @@ of scans grows with the number of distinct layouts, not with the number of files
 
 from __future__ import annotations
 
+import re
 from collections import OrderedDict
 from collections.abc import Iterable, Sequence
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.schema import CONTRACT_COLUMNS, require_columns
+from vaultline.sources.dropped import layouts, read_lines
 
 SOURCE_FILE = "src_file"
 
@@ -31,6 +33,9 @@ CSV_OPTIONS = {
 }
 
 
+_NUMBER_TYPE = re.compile(r"int|bigint|double|decimal\(\d+,\d+\)")
+
+
 def file_path(landing_root: str, file_name: str) -> str:
     """Where a landing file lives: directly under the landing root, as a file or a folder of parts."""
     return f"{landing_root.rstrip('/')}/{file_name}"
@@ -119,13 +124,15 @@ def read_landing_text(
     return out
 
 
-def read_landing_inferred(spark: SparkSession, landing_root: str, manifest: DataFrame | Sequence) -> DataFrame:
+def read_landing_inferred(spark: SparkSession, landing_root: str, manifest: DataFrame | Sequence | None = None) -> DataFrame:
     """The landing files with header and inferred column types, as one raw table plus ``src_file``.
 
+    Without a manifest, each file's delimiter and header come from its first line.
+
     Inference costs an extra pass over the files and can read text such as ``172.160`` as a
     number; the bronze ingestion therefore reads text and types columns by name instead.
     """
-    rows = manifest_rows(manifest)
+    rows = manifest_rows(layouts(read_lines(spark, landing_root)) if manifest is None else manifest)
     parts = []
     for (delimiter, header), names in _layouts(rows).items():
         df = (
@@ -137,12 +144,13 @@ def read_landing_inferred(spark: SparkSession, landing_root: str, manifest: Data
         parts.append(df.withColumn(SOURCE_FILE, _source_file(landing_root)))
     if not parts:
         raise ValueError("the manifest lists no landing files")
-    # A column that is clean in one layout and dirty in another has two types: keep it as text.
+    # Number types of different layouts widen to one. A column that is a number in one layout and text in
+    # another stays text.
     types: dict[str, set[str]] = {}
     for part in parts:
         for name, kind in part.dtypes:
             types.setdefault(name, set()).add(kind)
-    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1 and not all(_NUMBER_TYPE.fullmatch(k) for k in kinds)}
     parts = [p.withColumns({c: F.col(f"`{c}`").cast("string") for c in p.columns if c in mixed}) for p in parts]
     out = parts[0]
     for p in parts[1:]:

@@ -4,8 +4,8 @@ Each ``replace`` writes a new version folder and only then records it in the tab
 (one small Parquet folder per commit, so concurrent commits never share a write). Each table
 keeps its own log folder, so finding a table's current version lists only that table's commits.
 Readers take the newest committed version, so a failed or interrupted write leaves the previous
-version readable and a rerun never appends rows. Old versions stay in place for the caller to
-expire.
+version readable and a rerun never appends rows. Old versions stay in place; ``superseded`` names
+them for whoever deletes old data.
 """
 
 from __future__ import annotations
@@ -43,8 +43,10 @@ class TableStore:
         try:
             reader = self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
             return reader.parquet(f"{self.root}/{_LOG}/{name}")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def current_path(self, name: str) -> str | None:
         log = self._log(name)
@@ -66,6 +68,11 @@ class TableStore:
         path = self.current_path(name)
         return 0 if path is None else self.spark.read.parquet(path).count()
 
+    def superseded(self, name: str) -> list[str]:
+        """Folders of the committed versions of ``name`` that a later one has replaced, oldest first."""
+        log = self._log(name)
+        return [] if log is None else [row["path"] for row in log.orderBy("version").select("path").collect()[:-1]]
+
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the new version of ``name`` and commit it; returns the version path."""
         version = new_version()
@@ -94,4 +101,6 @@ def export_parquet(df: DataFrame, path: str) -> None:
     if files.exists(target) and not files.rename(target, previous):
         raise OSError(f"cannot move the previous export at {path}; the new one is at {staged}")
     if not files.rename(source, target):
+        if files.exists(previous):
+            files.rename(previous, target)
         raise OSError(f"cannot move the new export to {path}; it is at {staged}")
