@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultline.functions import cleansing as C
 from vaultline.operators import quality as Q
 from vaultline.operators.ranking import rank_within_key, top_k
-from vaultline.plans import deliveries, gold
+from vaultline.plans import behaviour, deliveries, drift, gold, repair, traits
 from vaultline.plans.quarantine import failed_rows
 from vaultline.plans.silver import cleanse
 from vaultline.plans.wallets import wallet_profiles
@@ -407,3 +407,31 @@ def repeated_lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wallet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each wallet sent and received, with how many others, and how risky it was."""
     return wallet_profiles(silver_rows(spark, tables_dir))
+
+
+# ---- wallets over time, categories and anomalies ----------------------------------------------
+
+
+def sale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale with what was known of its sender and receiver just before it."""
+    return behaviour.sale_history(silver_rows(spark, tables_dir))
+
+
+def wallet_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of payments from one wallet, each transaction counted once."""
+    return behaviour.payment_bursts(deliveries.transactions_once(landing(spark, tables_dir)))
+
+
+def category_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category value of silver with the accepted value that it stands for."""
+    return repair.category_repairs(silver_rows(spark, tables_dir))
+
+
+def risky_sale_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of traits that at least 2% of the high-risk sales share, against all sales."""
+    return traits.risky_traits(silver_rows(spark, tables_dir))
+
+
+def file_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One quantile sketch per landing file and number column of silver."""
+    return drift.file_summaries(cleanse(to_bronze(landing(spark, tables_dir), keep=["src_file"]), keep=["src_file"]))

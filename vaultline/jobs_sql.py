@@ -386,3 +386,73 @@ SELECT wallet, sum(sent)::BIGINT AS sent_count, round(sum(CASE WHEN sent = 1 THE
   count(*) FILTER (WHERE judged = 1 AND anomaly = 'HIGH_RISK') AS high_risk_count
 FROM sides WHERE wallet != '' GROUP BY wallet
 """
+
+# A wallet's past: every row with a smaller time. Null and empty addresses and null times match nothing.
+SALE_HISTORY_SQL = (
+    _WITH_SILVER
+    + """, numbered AS (SELECT row_number() OVER () AS row_id, * FROM silver),
+sales AS (SELECT * FROM numbered WHERE transaction_type = 'SALE'),
+sent AS (
+  SELECT s.row_id, count(*) AS n, sum(p.amount) AS amount, count(*) FILTER (WHERE p.anomaly = 'HIGH_RISK') AS high_risk, max(p."timestamp") AS last
+  FROM sales s JOIN silver p ON p.sending_address = s.sending_address AND p."timestamp" < s."timestamp"
+  WHERE s.sending_address != '' GROUP BY s.row_id
+),
+received AS (
+  SELECT s.row_id, count(*) AS n, sum(p.amount) AS amount, count(*) FILTER (WHERE p.anomaly = 'HIGH_RISK') AS high_risk, max(p."timestamp") AS last
+  FROM sales s JOIN silver p ON p.receiving_address = s.receiving_address AND p."timestamp" < s."timestamp"
+  WHERE s.receiving_address != '' GROUP BY s.row_id
+)
+SELECT sales."timestamp", sending_address, receiving_address, sales.amount,
+  coalesce(sent.n, 0) AS sender_count, coalesce(sent.amount, 0.0) AS sender_amount, coalesce(sent.high_risk, 0) AS sender_high_risk, sent.last AS sender_last,
+  coalesce(received.n, 0) AS receiver_count, coalesce(received.amount, 0.0) AS receiver_amount,
+  coalesce(received.high_risk, 0) AS receiver_high_risk, received.last AS receiver_last
+FROM sales LEFT JOIN sent USING (row_id) LEFT JOIN received USING (row_id)
+"""
+)
+
+WALLET_BURSTS_SQL = f"""
+WITH once AS (SELECT DISTINCT * EXCLUDE (src_file) FROM (SELECT * EXCLUDE (channel), NULLIF(channel, '') AS channel FROM ({{lines}}))),
+silver AS (SELECT {_SILVER_COLUMNS} FROM once),
+sent AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY sending_address ORDER BY "timestamp") AS before
+  FROM silver WHERE sending_address != '' AND "timestamp" IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR "timestamp" > before + INTERVAL 10 MINUTE)
+    OVER (PARTITION BY sending_address ORDER BY "timestamp") AS burst
+  FROM sent
+)
+SELECT sending_address AS wallet, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS transaction_count,
+  sum(amount) AS total_amount, count(DISTINCT NULLIF(receiving_address, '')) AS receivers
+FROM numbered GROUP BY sending_address, burst HAVING count(*) >= 3
+""".format(lines=BRONZE_ROWS_SQL.replace("FROM txn_landing", ", channel, src_file FROM txn_landing"))
+
+# The share of values at most x, for every value x that either side has.
+DELIVERY_DRIFT_SQL = f"""
+WITH bronze AS ({BRONZE_ROWS_SQL.replace("FROM txn_landing", ", src_file FROM txn_landing")}),
+silver AS (SELECT {_SILVER_COLUMNS}, src_file FROM bronze),
+files AS (
+  SELECT src_file, row_number() OVER (ORDER BY arrived_at NULLS LAST, src_file) AS place
+  FROM (SELECT DISTINCT src_file FROM silver) LEFT JOIN landing_files ON src_file = file_name
+),
+cells AS (
+  SELECT src_file, 'amount' AS column_name, amount AS x FROM silver UNION ALL SELECT src_file, 'risk_score', risk_score FROM silver
+  UNION ALL SELECT src_file, 'login_frequency', login_frequency FROM silver UNION ALL SELECT src_file, 'session_duration', session_duration FROM silver
+),
+pooled AS (
+  SELECT f.src_file, f.place = g.place AS own, column_name, x
+  FROM files f JOIN files g ON g.place <= f.place JOIN cells ON cells.src_file = g.src_file
+),
+steps AS (
+  SELECT src_file, column_name, x, count(*) FILTER (WHERE own) AS own, count(*) FILTER (WHERE NOT own) AS earlier
+  FROM pooled WHERE x IS NOT NULL GROUP BY ALL
+),
+shares AS (
+  SELECT src_file, column_name, sum(own) OVER up / NULLIF(sum(own) OVER whole, 0) AS a, sum(earlier) OVER up / NULLIF(sum(earlier) OVER whole, 0) AS b
+  FROM steps WINDOW up AS (PARTITION BY src_file, column_name ORDER BY x), whole AS (PARTITION BY src_file, column_name)
+),
+counts AS (
+  SELECT src_file, column_name, count(x) FILTER (WHERE own) AS value_count, count(x) FILTER (WHERE NOT own) AS earlier_count FROM pooled GROUP BY ALL
+)
+SELECT counts.*, distance FROM counts LEFT JOIN (SELECT src_file, column_name, max(abs(a - b)) AS distance FROM shares GROUP BY ALL) USING (src_file, column_name)
+"""

@@ -13,6 +13,16 @@ from vaultline.sources.landing import SOURCE_FILE
 RESENT = "_resend.csv"
 
 
+def _without_empty_texts(landing: DataFrame) -> DataFrame:
+    texts = [name for name, kind in landing.dtypes if kind == "string" and name != SOURCE_FILE]
+    return landing.withColumns({c: empty_as_null(F.col(f"`{c}`")) for c in texts})
+
+
+def transactions_once(landing: DataFrame) -> DataFrame:
+    """Silver rows with each transaction once: lines that agree in all columns but the source file are one."""
+    return cleanse(to_bronze(_without_empty_texts(landing).drop(SOURCE_FILE).distinct()))
+
+
 def deduplicated(landing: DataFrame, files: DataFrame) -> DataFrame:
     """Silver rows with each transaction once, plus ``deliveries`` and ``first_file``.
 
@@ -20,8 +30,7 @@ def deduplicated(landing: DataFrame, files: DataFrame) -> DataFrame:
     transaction. ``first_file`` is the one among their files that arrived first; unlisted files come last.
     """
     columns = [c for c in landing.columns if c != SOURCE_FILE]
-    texts = {name for name, kind in landing.dtypes if kind == "string"}
-    lines = landing.select(*[(empty_as_null(F.col(f"`{c}`")) if c in texts else F.col(f"`{c}`")).alias(c) for c in columns], SOURCE_FILE)
+    lines = _without_empty_texts(landing)
     arrivals = files.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(F.min("arrived_at").alias("_arrived"))
     arrival = F.struct(F.col("_arrived").isNull().alias("unlisted"), "_arrived", SOURCE_FILE)
     once = (

@@ -23,8 +23,15 @@ def region_risk(silver: DataFrame) -> DataFrame:
     )
 
 
+def rank_regions(grouped: DataFrame) -> DataFrame:
+    """Regions with their rounded mean risk, numbered highest first (nulls last, ties by region)."""
+    return number_rows(
+        grouped, [F.col("avg_risk_score").desc_nulls_last(), F.col("location_region").asc()]
+    )
+
+
 def ranked_regions(silver: DataFrame) -> DataFrame:
-    """Non-null regions with their rounded mean risk, numbered highest first (nulls last, ties by region)."""
+    """The non-null regions of silver, ranked."""
     grouped = (
         silver.where(F.col("location_region").isNotNull())
         .groupBy("location_region")
@@ -33,8 +40,16 @@ def ranked_regions(silver: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("total_transactions"),
         )
     )
-    return number_rows(
-        grouped, [F.col("avg_risk_score").desc_nulls_last(), F.col("location_region").asc()]
+    return rank_regions(grouped)
+
+
+def labelled(ranked: DataFrame) -> DataFrame:
+    """Ranked regions as the gold table shows them."""
+    return ranked.select(
+        "position",
+        label_blank(F.col("location_region")).alias("location_region"),
+        "avg_risk_score",
+        "total_transactions",
     )
 
 
@@ -44,13 +59,7 @@ def risk_by_region(silver: DataFrame) -> DataFrame:
     Groups are formed on the cleansed value first and labelled afterwards, so a blank region and
     a literal ``UNKNOWN`` stay two rows that share one label.
     """
-    ranked = ranked_regions(silver)
-    return ranked.select(
-        "position",
-        label_blank(F.col("location_region")).alias("location_region"),
-        "avg_risk_score",
-        "total_transactions",
-    )
+    return labelled(ranked_regions(silver))
 
 
 def latest_sales(silver: DataFrame) -> DataFrame:
@@ -64,8 +73,13 @@ def top_latest_sales(silver: DataFrame, k: int = 3) -> DataFrame:
     Sales are filtered first, so a receiver's later non-sale does not hide its latest sale;
     then each receiver keeps one sale; then the largest amounts win, ties by receiver.
     """
+    return largest(latest_sales(silver), k)
+
+
+def largest(latest: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` largest amounts among receivers' latest sales, ties by receiver."""
     best = top_k(
-        latest_sales(silver),
+        latest,
         [F.col("amount").desc(), F.col("receiving_address").asc_nulls_last()],
         k,
     )

@@ -39,7 +39,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(name, F.expr("id - first + earlier + 1").alias("line_no"), "line")
 
 
-def _fields(line: Column, delimiter: Column) -> Column:
+def fields(line: Column, delimiter: Column) -> Column:
     """The fields of a line, or null when a quote stays open or text follows a closed one."""
     split = F.lit(None).cast("array<string>")
     for d in DELIMITERS:
@@ -61,7 +61,7 @@ def layouts(lines: DataFrame) -> DataFrame:
     # most frequent first; of equally frequent ones the first in the list
     counted = [F.struct((F.length(F.replace("line", F.lit(d), F.lit(""))) - F.length("line")).alias("less"), F.lit(i), F.lit(d).alias("d")) for i, d in enumerate(DELIMITERS)]
     first = first.withColumn("delimiter", F.least(*counted)["d"])
-    header = F.coalesce(_fields(F.col("line"), F.col("delimiter")), F.array())
+    header = F.coalesce(fields(F.col("line"), F.col("delimiter")), F.array())
     return first.select("file_name", "delimiter", header.alias("header"), F.col("line_no").alias("header_no"), F.col("line").alias("header_line"))
 
 
@@ -75,7 +75,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     files = layouts(lines)
     files = F.broadcast(files) if files.count() <= BROADCAST_FILES else files
-    split = lines.join(files, "file_name").where("line_no != header_no").withColumn("fields", _fields(F.col("line"), F.col("delimiter")))
+    split = lines.join(files, "file_name").where("line_no != header_no").withColumn("fields", fields(F.col("line"), F.col("delimiter")))
     values = {c: empty_as_null(F.try_element_at("fields", F.array_position("header", F.lit(c)).cast("int"))) for c in CONTRACT_COLUMNS}
     lacking = F.size(F.array_except(F.array(*map(F.lit, CONTRACT_COLUMNS)), "header")) > 0
     fits = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))

@@ -61,8 +61,8 @@ def validate_headers(manifest: Sequence, required: Sequence[str] = CONTRACT_COLU
         require_columns(row["header"], required, where=f"landing file {row['file_name']}")
 
 
-def _source_file(landing_root: str) -> F.Column:
-    # The landing file of a line is the first path element below the landing root.
+def source_file(landing_root: str) -> F.Column:
+    """The landing file of a line: the first path element below the landing root."""
     root = landing_root.rstrip("/")
     if "://" in root:
         root = "/" + root.split("://", 1)[1].split("/", 1)[-1]
@@ -79,7 +79,7 @@ def _read_layout(
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     reader = spark.read.options(**CSV_OPTIONS).option("sep", delimiter).option("enforceSchema", "false")
     df = reader.schema(schema).csv([file_path(landing_root, n) for n in names])
-    return df.withColumn(SOURCE_FILE, _source_file(landing_root))
+    return df.withColumn(SOURCE_FILE, source_file(landing_root))
 
 
 def archive_columns(manifest: Sequence) -> list[str]:
@@ -141,7 +141,7 @@ def read_landing_inferred(spark: SparkSession, landing_root: str, manifest: Data
             .option("inferSchema", "true")
             .csv([file_path(landing_root, n) for n in names])
         )
-        parts.append(df.withColumn(SOURCE_FILE, _source_file(landing_root)))
+        parts.append(df.withColumn(SOURCE_FILE, source_file(landing_root)))
     if not parts:
         raise ValueError("the manifest lists no landing files")
     # Number types of different layouts widen to one. A column that is a number in one layout and text in
