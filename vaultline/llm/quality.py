@@ -147,8 +147,8 @@ def train_quality_model(docs: DataFrame, text: str = "text", sample: int = 4000,
     """Learn from the votes on all texts, then fit the scorer to about ``sample`` texts.
 
     The sample is the texts whose hash is lowest, so it does not depend on order or partitions.
-    Vote patterns (at most 3 to the number of labellers) and the sample's features are all that
-    reaches the driver. Texts without words are left out; without any other, all texts score 0.5.
+    Vote patterns (at most 3 to the number of labellers) and the finished weights are all that
+    reaches the driver; one task fits the sample. Texts without words are left out; without any other, all texts score 0.5.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +183,20 @@ def train_quality_model(docs: DataFrame, text: str = "text", sample: int = 4000,
     share = min(1.0, sample / counts.sum())
     lowest = F.xxhash64(text).bitwiseAND(F.lit((1 << 32) - 1)) < int(share * (1 << 32)) + 1
     # equal texts share a hash; one of each is enough to learn from
-    chosen = docs.select(text).where(lowest).dropDuplicates().mapInArrow(features, "label double, shares binary").limit(2 * sample).toArrow()
-    if not chosen.num_rows:
+    chosen = docs.select(text).where(lowest).dropDuplicates().mapInArrow(features, "label double, shares binary").limit(2 * sample)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(b.column(0).to_numpy(), np.frombuffer(b"".join(b.column(1).to_pylist()), np.float32)) for b in batches if b.num_rows]
+        if rows:
+            labels, shares = (np.concatenate(part).astype(np.float32, copy=False) for part in zip(*rows, strict=True))
+            model = _fit(shares.reshape(-1, buckets), labels)
+            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], names=["weights", "bias"])
+
+    # the limit leaves one partition, so one task has the whole sample
+    learnt = chosen.mapInArrow(fit, "weights binary, bias double").collect()
+    if not learnt:
         return QualityModel(np.zeros(buckets, np.float32), 0.0)
-    matrix = np.frombuffer(b"".join(chosen.column("shares").to_pylist()), np.float32).reshape(-1, buckets)
-    return _fit(matrix, chosen.column("label").to_numpy().astype(np.float32))
+    return QualityModel(np.frombuffer(learnt[0]["weights"], np.float32), learnt[0]["bias"])
 
 
 def _shares(data: np.ndarray, starts: np.ndarray, buckets: int) -> np.ndarray:
