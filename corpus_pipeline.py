@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultline.llm.decontamination import find_benchmark_passages
 from vaultline.llm.jaccard_join import similar_components
@@ -21,31 +22,46 @@ from vaultline.llm.quality import score_quality, train_quality_model
 from vaultline.llm.shared_lines import drop_shared_lines
 
 
+def _bundled(docs: DataFrame, used: list[str]) -> DataFrame:
+    """``docs`` with all columns but ``used`` in one, so that their names cannot clash with added columns."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("others"))
+
+
+def _unbundled(bundled: DataFrame, used: list[str], columns: list[str]) -> DataFrame:
+    return bundled.select(*[F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
-    return score_quality(docs, train_quality_model(docs)).where("keep").select(*docs.columns)
+    """The documents that the quality classifier accepts, unchanged.
+
+    Null and blank texts go. Equal texts share their fate.
+    """
+    used = ["doc_id", "text"]
+    scored = score_quality(_bundled(docs, used), train_quality_model(docs))
+    return _unbundled(scored.where("keep"), used, docs.columns)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that many sites share. ``n_chars`` follows the text."""
-    cleaned = drop_shared_lines(docs).selectExpr("*", "cast(length(text) as bigint) as left_chars")
-    return cleaned.select(*[cleaned["left_chars"].alias(c) if c == "n_chars" else cleaned[c] for c in docs.columns])
+    """All documents, without lines that many sites share. ``n_chars`` follows the text; a null text stays null."""
+    used = ["doc_id", "text", "source"]
+    cleaned = _unbundled(drop_shared_lines(_bundled(docs, used)), used, docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies. Null and blank texts have no copies and stay."""
     first = similar_components(docs).where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that repeat no benchmark item."""
+    """The documents that repeat no benchmark item; null and blank texts repeat none."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return docs.join(find_benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's token pieces with their places in sequences of 1,024 tokens."""
+    """Every document's token pieces with their places in sequences of 1,024 tokens. An empty text has an end mark alone."""
     return pack_documents(docs.select("doc_id", "text"), vocabulary_file())
 
 
