@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.schema import CONTRACT_COLUMNS, INTEGER_COLUMNS, empty_as_null
+from vaultline.sources.checkpoints import materialised
 from vaultline.sources.tables import TableStore
 
 DELIMITERS = (",", ";", "|")
@@ -73,21 +74,22 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     header's; ``number``, an integer column holds something else; else ``loaded``. Only loaded lines carry values:
     text as it is, empty fields null. Lines are never merged or dropped.
     """
-    files = layouts(lines)
+    # where each bronze column stands is looked up once per file
+    places = F.array(*[F.array_position("header", F.lit(c)).cast("int") for c in CONTRACT_COLUMNS])
+    files = layouts(lines).withColumn("places", places).withColumn("lacking", F.array_contains("places", 0))
     files = F.broadcast(files) if files.count() <= BROADCAST_FILES else files
     split = lines.join(files, "file_name").where("line_no != header_no").withColumn("fields", fields(F.col("line"), F.col("delimiter")))
-    values = {c: empty_as_null(F.try_element_at("fields", F.array_position("header", F.lit(c)).cast("int"))) for c in CONTRACT_COLUMNS}
-    lacking = F.size(F.array_except(F.array(*map(F.lit, CONTRACT_COLUMNS)), "header")) > 0
     fits = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
-    # positions are looked up only where the header has every column
-    split = split.withColumn("values", F.when(~lacking & fits, F.struct(*[v.alias(c) for c, v in values.items()])))
+    cells = F.when(~F.col("lacking") & fits, F.transform("places", lambda p: empty_as_null(F.get("fields", p - 1))))
+    split = split.withColumns({"fits": fits, "cells": cells})
+    cell = {c: F.col("cells")[i] for i, c in enumerate(CONTRACT_COLUMNS)}
     any_wrong = F.lit(False)
-    for number in (F.col(f"values.{c}") for c in CONTRACT_COLUMNS if c in INTEGER_COLUMNS):
+    for number in (cell[c] for c in CONTRACT_COLUMNS if c in INTEGER_COLUMNS):
         whole = number.rlike("^[+-]?[0-9]+$") & number.try_cast("bigint").isNotNull()
         any_wrong = any_wrong | (number.isNotNull() & ~whole)
-    status = F.when(lacking, NO_COLUMNS).when(F.col("line") == "", BLANK).when(F.col("line") == F.col("header_line"), HEADER)
-    split = split.withColumn("status", status.when(~fits, FIELDS).when(any_wrong, NUMBER).otherwise(LOADED))
-    typed = [F.when(F.col("status") == LOADED, F.col(f"values.{c}").try_cast("bigint" if c in INTEGER_COLUMNS else "string")).alias(c) for c in CONTRACT_COLUMNS]
+    status = F.when(F.col("lacking"), NO_COLUMNS).when(F.col("line") == "", BLANK).when(F.col("line") == F.col("header_line"), HEADER)
+    split = split.withColumn("status", status.when(~F.col("fits"), FIELDS).when(any_wrong, NUMBER).otherwise(LOADED))
+    typed = [F.when(F.col("status") == LOADED, v.try_cast("bigint" if c in INTEGER_COLUMNS else "string")).alias(c) for c, v in cell.items()]
     return split.select(*[F.col(f"`{c}`") for c in lines.columns], "status", *typed)
 
 
@@ -96,7 +98,8 @@ def load_lines(lines: DataFrame, store: TableStore) -> DataFrame:
 
     Rejected lines keep their file, number and text beside their status. A rerun adds no rows.
     """
-    judged = judge_lines(lines)
+    # written once: a filter on the status would otherwise split every line again for each part of it
+    judged = materialised(judge_lines(lines))
     store.replace(BRONZE, judged.where(F.col("status") == LOADED).select(*CONTRACT_COLUMNS))
     store.replace(REJECTED_LINES, judged.where(F.col("status") != LOADED).select("file_name", "line_no", "line", "status"))
     return judged

@@ -42,8 +42,8 @@ def landing_rows(spark: SparkSession, landing_root: str, manifest: DataFrame, fi
         .select("value", source_file(landing_root).alias("file_name"))
     )
     layouts = manifest.select("file_name", "delimiter", "header")
-    split = lines.join(layouts, "file_name").withColumn("fields", fields(F.col("value"), F.col("delimiter")))
-    split = split.where(~F.col("fields").eqNullSafe(F.col("header")))
+    rows = lines.join(layouts, "file_name").where("value != array_join(header, delimiter)")
+    split = rows.withColumn("fields", fields(F.col("value"), F.col("delimiter")))
     fits = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
     values = F.when(fits, F.map_from_arrays("header", "fields")).otherwise(F.raise_error(F.concat(F.lit("line does not fit its header: "), "value")))
     return cleanse(to_bronze(split.withColumn("fields", values).select(*[F.col("fields")[c].alias(c) for c in CONTRACT_COLUMNS])))
