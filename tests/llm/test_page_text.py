@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from vaultline.llm.page_text import extract_text
+import time
+
+from vaultline.llm.page_text import MARKUP, extract_text
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head><body>
 <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
@@ -47,3 +49,10 @@ def test_text_repeated_inside_every_article_is_template(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_tags_that_never_close_take_linear_time():
+    page = "<p>Before</p>" + "<div class=x " * 80_000
+    began = time.monotonic()
+    assert MARKUP.findall(page)[:2] == [("", "", "p", ""), ("", "/", "p", "")]
+    assert time.monotonic() - began < 10
