@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultline.functions import cleansing as C
 from vaultline.operators import quality as Q
 from vaultline.operators.ranking import rank_within_key, top_k
-from vaultline.plans import behaviour, deliveries, drift, gold, repair, traits
+from vaultline.plans import behaviour, deliveries, drift, gold, laundering, repair, traits
 from vaultline.plans.quarantine import failed_rows
 from vaultline.plans.silver import cleanse
 from vaultline.plans.wallets import wallet_profiles
@@ -422,6 +422,16 @@ def wallet_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.payment_bursts(deliveries.transactions_once(landing(spark, tables_dir)))
 
 
+def money_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money that returns to its sender through two to four other wallets within a week."""
+    return laundering.money_loops(silver_rows(spark, tables_dir))
+
+
+def scam_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each wallet deals with scams and phishing, directly or through others."""
+    return laundering.scam_exposure(silver_rows(spark, tables_dir))
+
+
 def category_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category value of silver with the accepted value that it stands for."""
     return repair.category_repairs(silver_rows(spark, tables_dir))

@@ -427,6 +427,24 @@ SELECT sending_address AS wallet, min("timestamp") AS started_at, max("timestamp
 FROM numbered GROUP BY sending_address, burst HAVING count(*) >= 3
 """.format(lines=BRONZE_ROWS_SQL.replace("FROM txn_landing", ", channel, src_file FROM txn_landing"))
 
+# Every series of payments, wallet by wallet, until the money is back where it began.
+MONEY_LOOPS_SQL = (
+    _WITH_SILVER.replace("WITH silver", "WITH RECURSIVE silver")
+    + """, moves AS (
+  SELECT DISTINCT sending_address AS payer, receiving_address AS payee, "timestamp" AS paid_at FROM silver
+  WHERE sending_address != '' AND receiving_address != '' AND sending_address != receiving_address AND "timestamp" IS NOT NULL
+),
+series AS (
+  SELECT [payer] AS wallets, payee AS holder, paid_at AS started_at, paid_at AS ended_at FROM moves
+  UNION
+  SELECT list_append(wallets, holder), payee, started_at, paid_at
+  FROM series JOIN moves ON payer = holder AND paid_at > ended_at AND paid_at <= started_at + INTERVAL 7 DAY
+  WHERE NOT list_contains(wallets, holder) AND len(wallets) < 5
+)
+SELECT wallets, min(ended_at) AS returned_at FROM series WHERE holder = wallets[1] AND len(wallets) BETWEEN 3 AND 5 GROUP BY wallets
+"""
+)
+
 # The share of values at most x, for every value x that either side has.
 DELIVERY_DRIFT_SQL = f"""
 WITH bronze AS ({BRONZE_ROWS_SQL.replace("FROM txn_landing", ", src_file FROM txn_landing")}),
