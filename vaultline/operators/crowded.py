@@ -18,9 +18,13 @@ def crowded_keys(rows: DataFrame, keys: list[str], slices: int = 1000, least: in
     There are fewer than ``slices`` such keys however many rows there are, so the result may be broadcast.
     ``rows`` is read twice; give it written rows.
     """
-    limit = max(rows.count() // slices, least)
+    total = rows.count()
+    limit = max(total // slices, least)
     counted = rows.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > limit)
-    return materialised(counted.select(*keys, F.ceil(F.col("n") / limit).cast("int").alias("parts")))
+    found = counted.select(*keys, F.ceil(F.col("n") / limit).cast("int").alias("parts"))
+    if total > limit and not (written := materialised(found)).isEmpty():
+        return written
+    return found.limit(0)  # known to be empty, so joins with it are left out of a plan
 
 
 def _with_parts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
