@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from vaultline.llm.page_text import MARKUP, extract_text
+from vaultline.llm.page_text import MARKUP, extract_text, main_blocks_of
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style></head><body>
 <nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>
@@ -56,3 +56,33 @@ def test_tags_that_never_close_take_linear_time():
     began = time.monotonic()
     assert MARKUP.findall(page)[:2] == [("", "", "p", ""), ("", "/", "p", "")]
     assert time.monotonic() - began < 10
+
+
+def test_parts_beside_a_short_article_are_left_out_however_long():
+    long = "many words of no interest " * 200
+    beside = [
+        f'<div class="comments"><p>{long}</p><article><p>{long}</p></article></div>',
+        f'<div id="cookie-notice">{long}</div>',
+        f'<ul class="menu"><li>{long}<ul><li>{long}</li></ul><li>{long}</ul>',
+        f'<p class="advert">{long}',
+        f"<form><input name=q><p>{long}</p></form>",
+        f"<nav>{long}</nav><header>{long}</header><footer>{long}</footer>",
+    ]
+    for body in ("<article><h1>Title</h1><p>Short.</p></article>", '<div class="content"><h1>Title</h1><p>Short.</p></div>', "<h1>Title</h1><p>Short.</p>"):
+        for part in beside:
+            for page in (part + body, body + part):
+                assert [text for _, text in main_blocks_of(page)[1]] == ["Title", "Short."], page[:90]
+
+
+def test_a_form_around_the_whole_page_is_no_form():
+    inner = ("<article><p>Text</p></article>", '<input name="q"><div class="content"><p>Text</p></div>', "<input type=hidden name=state><p>Text</p>", "<nav>Home</nav><input><p>Text</p>")
+    for page in inner:
+        assert [text for _, text in main_blocks_of(f"<body><form id=all>{page}</form><footer>End</footer></body>")[1]] == ["Text"], page
+
+
+def test_deep_and_unclosed_pages_take_linear_time():
+    began = time.monotonic()
+    for piece in ("<div>x", "<ul><li>x", "<p>x</section>", "<table><tr><td>x"):
+        containers, blocks = main_blocks_of(piece * (1_000_000 // len(piece)))
+        assert len(blocks) == 1_000_000 // len(piece)
+    assert time.monotonic() - began < 60
