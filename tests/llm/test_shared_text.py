@@ -44,7 +44,7 @@ def test_planted_benchmark_items_are_found(spark):
         planted[100 + number] = item
         rows.append((100 + number, f"{prose(number * 5)}, {' '.join(changed).upper()}! {prose(30)}"))
     rows += [(300, None), (301, ""), (302, items[0][1][:40])]
-    benchmark = spark.createDataFrame([*items, (50, None), (51, ""), (52, "too short")], "item_id long, text string").selectExpr("*", "1 as size")
+    benchmark = spark.createDataFrame([*items, (50, None), (51, ""), (52, " ,")], "item_id long, text string").selectExpr("*", "1 as size")
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as body", "'x' as item", "2 as words")
     found = find_benchmark_passages(docs, benchmark).collect()
     assert {r.doc_id: r.item_id for r in found} == planted
@@ -74,3 +74,10 @@ def test_an_item_of_many_words_is_found(spark):
     docs = spark.createDataFrame([(1, f"before it {text} after it"), (2, "w1 w2 w3 w4 w5 w6")], "doc_id long, text string")
     found = find_benchmark_passages(docs, spark.createDataFrame([(7, text)], "item_id long, text string")).collect()
     assert [(r.doc_id, r.item_id, r.start, r.similarity) for r in found] == [(1, 7, 2, 1.0)]
+
+
+def test_short_items_are_found_whole_and_places_count_words_only(spark):
+    docs = [(1, '"What is the answer?" they asked'), (2, "so, what is the ANSWER"), (3, "what is the"), (4, "what was the answer"), (5, "Eureka!"), (6, "- one two three four five six"), (7, None), (8, "...")]
+    items = [(1, "What is the answer?"), (2, "eureka"), (3, "two three four five six")]
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found.collect()) == [(1, 1, 0, 1.0), (2, 1, 1, 1.0), (5, 2, 0, 1.0), (6, 3, 1, 1.0)]

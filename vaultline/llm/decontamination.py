@@ -1,6 +1,6 @@
 """Benchmark decontamination: find passages of documents that repeat benchmark items.
 
-1. Every five-word shingle of every document is looked up among the items' shingles. A hit at word
+1. Every five-word shingle of every document (and shorter runs, if items are that short) is looked up among the items' shingles. A hit at word
    ``p`` with the item's shingle ``q`` proposes the item-sized window that starts at ``p - q``. A
    window without a common shingle has similarity 0, so none is missed.
 2. A window is compared with the items of its size that share one of their rarest shingles with it.
@@ -29,14 +29,16 @@ BROADCAST_ROWS = 1_000_000
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the words (runs of letters and digits, lower-cased) of a text."""
-    return F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.xxhash64(w))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))  # before a leading mark and after a last one
 
 
-def _shingles(words: Column) -> Column:
-    """Hash of each run of five words; empty if there are fewer."""
-    last = F.size(words) - SHINGLE
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-    return F.when(last >= 0, runs).otherwise(F.array().cast("array<long>"))
+def _shingles(words: Column, length: int = SHINGLE) -> Column:
+    """Hash of each run of ``length`` words; fewer words are one run, and none have none."""
+    last = F.greatest(F.size(words) - length, F.lit(0))
+    # words beyond the end are null, which leaves a hash as it is
+    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]))
+    return F.when(F.size(words) > 0, runs).otherwise(F.array().cast("array<long>"))
 
 
 def _simhash(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -78,12 +80,11 @@ def find_benchmark_passages(
     """One row per document and benchmark item that the document repeats.
 
     Returns ``key``, ``item_key``, ``start`` (word number in the document, from 0) and ``similarity``
-    of the best window. Texts and items that are null or have fewer than five words match nothing;
-    of items with the same text, each is reported. Extra columns of both tables are ignored.
+    of the best window. Texts and items that are null or have no words match nothing; an item of fewer than
+    five words is one shingle, found only as a whole. Of items with the same text, each is reported. Extra columns of both tables are ignored.
     """
-    words = F.array_remove(word_hashes(F.col(item_text)), F.xxhash64(F.lit("")))
-    benchmark = items.select(F.col(item_key).alias("item"), words.alias("words"))
-    benchmark = benchmark.where(F.size("words") >= SHINGLE).dropDuplicates(["item", "words"])
+    benchmark = items.select(F.col(item_key).alias("item"), word_hashes(F.col(item_text)).alias("words"))
+    benchmark = benchmark.where(F.size("words") > 0).dropDuplicates(["item", "words"])
     benchmark = materialised(benchmark.withColumn("size", F.size("words")).withColumn("item_hash", F.xxhash64("words")))
     placed = benchmark.select("item", "item_hash", "size", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
     total = benchmark.select("item_hash").distinct().count()
@@ -98,9 +99,11 @@ def find_benchmark_passages(
 
     # 1. windows that share a shingle with an item of their size
     source = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("body"), word_hashes(F.col(text)).alias("words"))
+    runs = source.select("doc", "body", F.posexplode(_shingles(F.col("words"))).alias("pos", "shingle"))
+    for row in benchmark.where(F.col("size") < SHINGLE).select("size").distinct().collect():
+        runs = runs.union(source.select("doc", "body", F.posexplode(_shingles(F.col("words"), row["size"]))))
     hits = (
-        source.select("doc", "body", F.posexplode(_shingles(F.col("words"))).alias("pos", "shingle"))
-        .join(hint(placed.select("shingle", "at", "size").distinct()), "shingle")
+        runs.join(hint(placed.select("shingle", "at", "size").distinct()), "shingle")
         .select("doc", "body", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "size")
         .groupBy("doc", "body")
         .agg(F.collect_set(F.struct("start", "size")).alias("windows"))
