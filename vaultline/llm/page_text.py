@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -77,6 +78,17 @@ class Container:
         return any(not words.isdisjoint(WORDS.findall(name)) for name in self.names if not QUALIFIERS.match(name))
 
 
+@lru_cache(maxsize=10_000)
+def names_of(attributes: str) -> frozenset[str]:
+    """The class names, id and role in a tag."""
+    return frozenset(n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split())
+
+
+@lru_cache(maxsize=10_000)
+def place_of(around: int, tag: str, names: frozenset[str]) -> int:
+    return hash_text([str(around), tag, *sorted(names)])
+
+
 def read_page(page: str) -> tuple[list[Container], list[tuple[int, str]]]:
     """The page's containers, outer ones first, and its blocks of cleaned text, each with its container's number.
 
@@ -127,9 +139,9 @@ def read_page(page: str) -> tuple[list[Container], list[tuple[int, str]]]:
             continue
         while containers[stack[-1]].tag in LEAVES or containers[stack[-1]].tag in ENDS.get(tag, ()):
             close()
-        names = frozenset(n for m in NAMES.finditer(match[4]) for n in (m[1] or m[2] or m[3] or "").lower().split())
         parent = stack[-1]
-        container = Container(tag, parent, hash_text([str(containers[parent].place), tag, *sorted(names)]), names)
+        names = names_of(match[4]) if match[4] else frozenset()
+        container = Container(tag, parent, place_of(containers[parent].place, tag, names), names)
         tell("structure" if tag in ("nav", "header", "footer", "aside", "h1") or names & CONTENT_NAMES else tag)
         stack.append(len(containers))
         is_open[tag] += 1
