@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from vaultline.llm import shared_lines
 from vaultline.llm.decontamination import find_benchmark_passages
 from vaultline.llm.shared_lines import drop_shared_lines
 
@@ -30,6 +31,15 @@ def test_lines_of_many_sites_are_removed(spark):
     assert drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_too_many_to_broadcast_are_removed_too(spark, monkeypatch):
+    monkeypatch.setattr(shared_lines, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(shared_lines, "CROWDED_COPIES", 20)
+    rows = [(i, f"s{i % 9}", f"own {i}\nfollow us\n" + ("eight sites\n" if i % 9 else "") + ("few sites" if i % 9 < 7 else "")) for i in range(300)]
+    found = {r.doc_id: r.text for r in drop_shared_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    homes = {"follow us": 0, "eight sites": 1}
+    assert found == {d: "\n".join(x for x in t.split("\n") if homes.get(x, d) == d) for d, _, t in rows}
+
+
 def test_planted_benchmark_items_are_found(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
