@@ -59,5 +59,33 @@ def test_strings_of_a_crowded_anchor_are_dealt_out_one_by_one(spark, monkeypatch
     assert sorted_rows.value < 40  # the line alone is in 40 texts
 
 
+def test_hot_anchors_and_strings_that_span_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWDED_ROWS", 5)
+    monkeypatch.setattr(repeated_text, "HOT_ROWS", 3)
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    longer, copied = text(150), text(260)
+    rows = [(i, (text(20) if i % 4 else "") + longer + text(20)) for i in range(80)]  # most strings are in all 80
+    rows += [(100 + i, copied) for i in range(40)] + [(200, "x" * 900), (201, "y" + "x" * 150)]
+    rng.shuffle(rows)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)) == expected(rows, 100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rows_that_repeat_a_key_count_once(spark, monkeypatch):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line = text(60)
+    rows = [(i, text(90) + line + text(90)) for i in range(12)]
+    docs = spark.createDataFrame([*rows, *rows[:6], rows[3]], "doc_id long, text string").repartition(3)
+    for crowded in (5, 1000):
+        monkeypatch.setattr(repeated_text, "CROWDED_ROWS", crowded)
+        assert found(docs) == expected(rows, 100)
+        assert remove_repeated_text(docs).count() == 19
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -9,8 +9,12 @@ smallest hash. Equal strings have equal anchors, so only suffixes at anchors nee
    splitters deal the suffixes out by their leading bytes; each bucket sorts its strings by multikey
    quicksort, eight bytes at a time, and goes on only with those that still tie. Equal leading bytes
    never part, so no pair of equal strings lies across a boundary.
-   Strings of an anchor that very many places share are dealt out one by one, by all their bytes.
+   Strings of an anchor that very many places share are dealt out one by one, by all their bytes and
+   then by place. A string may then span buckets, so the first copies at their edges are compared again.
 3. The strings found cover the bytes that are removed.
+
+Anchors that hold a large share of all rows are found in a sample of texts. What must be known of such
+an anchor is then aggregated over all texts and broadcast, so that its rows need not meet in one task.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ ANCHOR = 32
 SORT_BYTES = 8 << 20
 #: Anchors with more rows than this to compare are crowded: their strings do not go to one bucket together.
 CROWDED_ROWS = 32768
+#: Texts sampled to find hot anchors. The sample only decides how rows are dealt out.
+SAMPLED_TEXTS = 10_000
+#: An anchor is hot with more than a thousandth of the sampled rows, and more than this many.
+HOT_ROWS = 100
 #: Marks the strings of a crowded anchor.
 CROWDED = 1 << 62
 
@@ -76,6 +84,34 @@ def _anchor_rows(docs: DataFrame, key: str, text: str, length: int) -> DataFrame
     return docs.select(F.col(key).cast("long"), text).mapInArrow(rows, "anchor long, covered long, doc long, mark long")
 
 
+def _hot_anchors(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
+    """Exact facts on hot anchors, at most a thousand rows: whether their covered texts differ, whether
+    they are crowded, and the first place of each covered text that is hot itself."""
+    share = min(1.0, SAMPLED_TEXTS / max(docs.count(), 1))
+    sampled = materialised(_anchor_rows(docs.sample(share, seed=1), key, text, length).groupBy("anchor", "covered").count())
+    limit = max((sampled.agg(F.sum("count")).first()[0] or 0) // 1000, HOT_ROWS)
+    hot = (
+        sampled.groupBy("anchor")
+        .agg(F.sum("count").alias("rows"), F.collect_list(F.when(F.col("count") > limit, F.col("covered"))).alias("hot_texts"))
+        .where(F.col("rows") > limit)
+        .select("anchor", "hot_texts")
+    )
+    of_text = F.when(F.array_contains("hot_texts", F.col("covered")), F.col("covered"))
+    counted = (
+        _anchor_rows(docs, key, text, length)
+        .join(F.broadcast(materialised(hot)), "anchor")
+        .groupBy("anchor", of_text.alias("hot_text"))
+        .agg(F.min(F.struct("doc", "mark")).alias("first"), F.min("covered").alias("low"), F.max("covered").alias("high"), F.count("*").alias("rows"))
+    )
+    first = F.when(F.col("hot_text").isNotNull(), F.struct("hot_text", "first"))
+    facts = counted.groupBy("anchor").agg(
+        (F.min("low") != F.max("high")).alias("hot_differs"),
+        (F.sum("rows") > CROWDED_ROWS).alias("hot_crowded"),
+        F.map_from_entries(F.collect_list(first)).alias("firsts"),
+    )
+    return materialised(facts)
+
+
 def equal_strings(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Multikey quicksort: the strings that have an equal one (indexes into ``at``) and their class numbers."""
     padded = np.r_[data, np.zeros(8, np.uint8)]
@@ -96,6 +132,13 @@ def equal_strings(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
     return tied, group
 
 
+def _spans(columns: list, edge: list[bytes] | None = None) -> pa.RecordBatch:
+    """A batch of ``doc``, ``start``, ``stop``, and the string itself where other buckets may have earlier copies."""
+    arrays = [pa.array(c, pa.int64()) for c in columns]
+    arrays.append(pa.array(edge, pa.binary()) if edge else pa.nulls(len(arrays[0]), pa.binary()))
+    return pa.RecordBatch.from_arrays(arrays, names=["doc", "start", "stop", "edge"])
+
+
 def _later_strings(rows: list[tuple], length: int) -> pa.RecordBatch:
     """Spans of the strings in ``rows`` (doc, start, bytes) that an earlier row or place also has."""
     sizes = np.array([len(r[2]) for r in rows])
@@ -114,7 +157,7 @@ def _later_strings(rows: list[tuple], length: int) -> pa.RecordBatch:
     last = np.r_[first[1:], True] if len(later) else first
     begin, end = later[first], later[last]
     columns = [docs[row[begin]], starts[row[begin]] + within[begin], starts[row[end]] + within[end] + length]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc", "start", "stop"])
+    return _spans(columns)
 
 
 def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 100) -> DataFrame:
@@ -125,13 +168,18 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
     ``n_removed`` and ``n_spans`` (removed runs). A null text counts as empty. Rows that repeat a key
     must repeat its text; they count as one document and give equal rows. Other columns are ignored.
     """
-    around, anchor = Window.partitionBy("anchor", "covered"), Window.partitionBy("anchor")
+    # rows of a hot anchor are dealt out by covered text, and those of a hot covered text by place
+    around, anchor = Window.partitionBy("anchor", "part", "covered"), Window.partitionBy("anchor", "part")
     place = F.struct("doc", "mark")
+    hot_earlier = F.try_element_at("firsts", F.col("covered")) != place
+    part = F.when(hot_earlier.isNotNull(), F.pmod(F.xxhash64("doc", "mark"), F.lit(1024))).when(F.col("hot_differs").isNotNull(), F.col("covered"))
     judged = (
         _anchor_rows(docs, key, text, length)
-        .withColumn("earlier", F.min(place).over(around) != place)
-        .withColumn("differs", F.min("covered").over(anchor) != F.max("covered").over(anchor))
-        .withColumn("crowded", F.count("*").over(anchor) > CROWDED_ROWS)
+        .join(F.broadcast(_hot_anchors(docs, key, text, length)), "anchor", "left")
+        .select("anchor", "covered", "doc", "mark", "hot_differs", "hot_crowded", hot_earlier.alias("hot_earlier"), part.alias("part"))
+        .withColumn("earlier", F.coalesce("hot_earlier", F.min(place).over(around) != place))
+        .withColumn("differs", F.coalesce("hot_differs", F.min("covered").over(anchor) != F.max("covered").over(anchor)))
+        .withColumn("crowded", F.coalesce("hot_crowded", F.count("*").over(anchor) > CROWDED_ROWS))
         .where("earlier or differs")
     )
     compared_mark = -F.when(F.col("crowded"), F.col("mark") + CROWDED).otherwise(F.col("mark"))
@@ -160,32 +208,47 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
-        size, leading, whole = 0, None, None
+        size, leading, before = 0, None, None
+        opening: tuple | None = None  # first copy of the whole string at hand
+        edges: list[tuple] = []
         for batch in batches:
             repeats = []
-            for lead, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if row[2] is None:
+            for lead, doc, start, covered in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (lead, doc, start) == before:
+                    continue  # a row that repeats its key
+                before = lead, doc, start
+                if covered is None:
                     # sorted by place, so that only the first of equal strings is not a repeat
-                    if lead == whole:
-                        repeats.append((row[0], row[1], row[1] + length))
-                    whole = lead
+                    if opening and lead == opening[3]:
+                        repeats.append((doc, start, start + length))
+                    else:
+                        opening = doc, start, start + length, lead
+                        edges = edges or [opening]
                     continue
                 if size > SORT_BYTES and lead != leading:
                     yield _later_strings(rows, length)
                     rows, size = [], 0
-                rows.append(tuple(row))
-                size += len(row[2])
+                rows.append((doc, start, covered))
+                size += len(covered)
                 leading = lead
             if repeats:
-                columns = [pa.array(c, pa.int64()) for c in zip(*repeats, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "stop"])
+                yield _spans(list(zip(*repeats, strict=True)))
         if rows:
             yield _later_strings(rows, length)
+        if edges:
+            *columns, strings = zip(*(edges if opening is edges[0] else [*edges, opening]), strict=True)
+            yield _spans(columns, list(strings))
 
     # joined in the same way for both uses, so that the texts are shuffled once
     beside = source.join(marked, "doc", "left").select("doc", "text", "marks")
     spread = beside.mapInArrow(suffixes, "leading binary, doc long, start long, covered binary")
-    later = spread.repartitionByRange("leading").sortWithinPartitions("leading", "doc", "start").mapInArrow(compare, "doc long, start long, stop long")
+    whole = F.col("covered").isNull()
+    buckets = spread.repartitionByRange("leading", F.when(whole, F.col("doc")), F.when(whole, F.col("start")))
+    later = buckets.sortWithinPartitions("leading", "doc", "start").mapInArrow(compare, "doc long, start long, stop long, edge binary")
+    copies = Window.partitionBy("edge", F.when(F.col("edge").isNull(), F.col("doc")))
+    place = F.struct("doc", "start")
+    # of a string that spans buckets, the first copy of all stays
+    later = later.withColumn("stays", F.col("edge").isNotNull() & (F.min(place).over(copies) == place)).where("not stays")
     spans = later.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
