@@ -67,14 +67,18 @@ def anchors(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return text_of[first], hashed[place[at]].view(np.int64), first, np.diff(np.r_[at, len(place)]), place[at] - first
 
 
-def _anchor_rows(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
-    """``mark`` packs the first string's start, the number of strings and the anchor's offset."""
+def _anchor_rows(docs: DataFrame, key: str, text: str, length: int, only: np.ndarray | None = None) -> DataFrame:
+    """One row per anchor, or per anchor in ``only``.
+
+    ``mark`` packs the first string's start, the number of strings and the anchor's offset.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
-                text_of, hashed, first, count, offset = anchors(block, length)
+                found = anchors(block, length)
+                text_of, hashed, first, count, offset = found if only is None else (c[np.isin(found[1], only)] for c in found)
                 if len(first):
                     covered = span_hashes(block.data, first, first + count + length - 1) + offset.astype(np.uint64)
                     mark = ((first - block.starts[text_of]) << 14) | (count << 7) | offset
@@ -90,17 +94,11 @@ def _hot_anchors(docs: DataFrame, key: str, text: str, length: int) -> DataFrame
     share = min(1.0, SAMPLED_TEXTS / max(docs.count(), 1))
     sampled = materialised(_anchor_rows(docs.sample(share, seed=1), key, text, length).groupBy("anchor", "covered").count())
     limit = max((sampled.agg(F.sum("count")).first()[0] or 0) // 1000, HOT_ROWS)
-    hot = (
-        sampled.groupBy("anchor")
-        .agg(F.sum("count").alias("rows"), F.collect_list(F.when(F.col("count") > limit, F.col("covered"))).alias("hot_texts"))
-        .where(F.col("rows") > limit)
-        .select("anchor", "hot_texts")
-    )
-    of_text = F.when(F.array_contains("hot_texts", F.col("covered")), F.col("covered"))
+    hot = sampled.groupBy("anchor").agg(F.sum("count").alias("rows")).where(F.col("rows") > limit).toPandas()["anchor"].to_numpy(np.int64)
+    hot_texts = [row["covered"] for row in sampled.where(F.col("count") > limit).select("covered").collect()]
     counted = (
-        _anchor_rows(docs, key, text, length)
-        .join(F.broadcast(materialised(hot)), "anchor")
-        .groupBy("anchor", of_text.alias("hot_text"))
+        _anchor_rows(docs, key, text, length, only=hot)
+        .groupBy("anchor", F.when(F.col("covered").isin(hot_texts), F.col("covered")).alias("hot_text"))
         .agg(F.min(F.struct("doc", "mark")).alias("first"), F.min("covered").alias("low"), F.max("covered").alias("high"), F.count("*").alias("rows"))
     )
     first = F.when(F.col("hot_text").isNotNull(), F.struct("hot_text", "first"))
