@@ -42,8 +42,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def fields(line: Column, delimiter: Column) -> Column:
     """The fields of a line, or null when a quote stays open or text follows a closed one."""
-    split = F.lit(None).cast("array<string>")
+    split = plain = F.lit(None).cast("array<string>")
     for d in DELIMITERS:
+        plain = F.when(delimiter == d, F.split(line, rf"\{d}")).otherwise(plain)
         # a field in quotes, in which a doubled quote stands for one, or a field that begins without one
         pattern = rf'(?s)("[^"]*+(?:""[^"]*+)*+"|(?!")[^{d}]*+)[{d}]'
         split = F.when(delimiter == d, F.regexp_extract_all(F.concat(line, F.lit(d)), F.lit(pattern), F.lit(0))).otherwise(split)
@@ -53,7 +54,8 @@ def fields(line: Column, delimiter: Column) -> Column:
         inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 3), F.lit('""'), F.lit('"'))
         return F.when(F.startswith(field, F.lit('"')), inside).otherwise(F.left(field, F.length(field) - 1))
 
-    return F.when(whole, F.transform(split, value))
+    # most lines have no quotes, and these need no pattern
+    return F.when(~F.contains(line, F.lit('"')), plain).when(whole, F.transform(split, value))
 
 
 def layouts(lines: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ ARRIVAL_SCHEMA = T.StructType(
 )
 
 
-def arrivals_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int = 16) -> DataFrame:
+def arrivals_stream(spark: SparkSession, arrivals_dir: str, files_per_batch: int = 256) -> DataFrame:
     """Arrival records as a stream, oldest files first, at most ``files_per_batch`` record files per batch."""
     return (
         spark.readStream.schema(ARRIVAL_SCHEMA)

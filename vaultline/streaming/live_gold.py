@@ -26,11 +26,12 @@ STATE = "gold_state"
 _REGION, _RECEIVER = "region", "receiver"
 
 
-def landing_rows(spark: SparkSession, landing_root: str, manifest: DataFrame, files_per_batch: int = 16) -> DataFrame:
+def landing_rows(spark: SparkSession, landing_root: str, manifest: DataFrame, files_per_batch: int = 256) -> DataFrame:
     """The silver rows of the landing files under ``landing_root``, as a stream.
 
     ``manifest`` gives each file's ``delimiter`` and ``header`` and must list a file before it arrives. A file may be
     a folder of parts, each with the header. A line that does not fit the header stops the stream.
+    Every batch rewrites what is kept per receiver, so a long backlog is best taken in few large batches.
     """
     lines = (
         spark.readStream.option("recursiveFileLookup", "true")
@@ -41,12 +42,15 @@ def landing_rows(spark: SparkSession, landing_root: str, manifest: DataFrame, fi
         .where("value != ''")
         .select("value", source_file(landing_root).alias("file_name"))
     )
-    layouts = manifest.select("file_name", "delimiter", "header")
-    rows = lines.join(layouts, "file_name").where("value != array_join(header, delimiter)")
+    # what a file's lines need to know of its header is worked out once per file
+    places = F.array(*[F.array_position("header", F.lit(c)).cast("int") for c in CONTRACT_COLUMNS])
+    layouts = manifest.select("file_name", "delimiter", F.size("header").alias("width"), F.expr("array_join(header, delimiter)").alias("header_line"), places.alias("places"))
+    rows = lines.join(layouts, "file_name").where("value != header_line")
     split = rows.withColumn("fields", fields(F.col("value"), F.col("delimiter")))
-    fits = F.coalesce(F.size("fields") == F.size("header"), F.lit(False))
-    values = F.when(fits, F.map_from_arrays("header", "fields")).otherwise(F.raise_error(F.concat(F.lit("line does not fit its header: "), "value")))
-    return cleanse(to_bronze(split.withColumn("fields", values).select(*[F.col("fields")[c].alias(c) for c in CONTRACT_COLUMNS])))
+    fits = F.coalesce(F.size("fields") == F.col("width"), F.lit(False))
+    values = F.when(fits, F.col("fields")).otherwise(F.raise_error(F.concat(F.lit("line does not fit its header: "), "value")))
+    split = split.withColumn("fields", values)
+    return cleanse(to_bronze(split.select(*[F.get("fields", F.col("places")[i] - 1).alias(c) for i, c in enumerate(CONTRACT_COLUMNS)])))
 
 
 def _kept(silver: DataFrame) -> DataFrame:
