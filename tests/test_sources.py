@@ -108,6 +108,26 @@ def test_missing_column_fails_before_reading(spark, landing):
         read_landing_text(spark, root, broken)
 
 
+def test_files_with_other_column_orders_share_a_scan(spark, tmp_path):
+    manifest = []
+    for turn in range(5):
+        header = [*CONTRACT_COLUMNS[turn:], *CONTRACT_COLUMNS[:turn], "channel"]
+        _write_csv(tmp_path / f"tx_{turn}.csv", header, ",", FILE_ONE)
+        manifest.append({"file_name": f"tx_{turn}.csv", "delimiter": ",", "header": header})
+    raw = read_landing_text(spark, str(tmp_path), manifest)
+    assert raw._jdf.queryExecution().optimizedPlan().toString().count(" csv") == 1
+    values = [[r[c] or "" for c in FILE_ONE[0]] for r in raw.collect()]
+    assert sorted(values) == sorted([list(r.values()) for r in FILE_ONE] * 5)
+
+
+def test_a_file_with_another_header_than_listed_fails(spark, landing):
+    root, manifest = landing
+    header = list(manifest[0]["header"])
+    header[0], header[3] = header[3], header[0]
+    with pytest.raises(Exception, match="tx_a.csv"):
+        read_landing_text(spark, root, [dict(manifest[0], header=header), manifest[1]]).collect()
+
+
 def test_bronze_types_and_silver_rules(spark, landing):
     root, manifest = landing
     silver = cleanse(to_bronze(read_landing_text(spark, root, manifest)))
