@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -79,3 +80,35 @@ def test_different_phrases_with_one_number_stay_apart():
     second = np.array([1, 2, 1, 2, 5], np.uint64)
     (numbers, rest), counts = C.merge([number, second], np.array([1, 10, 100, 1000, 5]))
     assert (numbers.tolist(), rest.tolist(), counts.tolist()) == ([2, 7, 7], [5, 1, 2], [5, 101, 1010])
+
+
+def test_a_small_result_is_folded_into_a_large_one():
+    rng = np.random.default_rng(5)
+    parts = [[rng.integers(0, 50, n, dtype=np.uint64) for _ in range(2)] for n in (900, 90)]
+    # each number belongs to one phrase here
+    parts = [[number, number * np.uint64(3)] for number, _ in parts]
+    one, two = (C.merge(columns, np.ones(len(columns[0]), np.int64)) for columns in parts)
+    columns, counts = C.fold(*one, *two)
+    want, want_counts = C.merge([np.concatenate(c) for c in zip(*parts, strict=True)], np.ones(990, np.int64))
+    assert [c.tolist() for c in columns] == [c.tolist() for c in want]
+    assert counts.tolist() == want_counts.tolist()
+
+
+def test_phrases_with_one_number_are_folded_without_loss():
+    first = C.merge([np.array([7, 7], np.uint64), np.array([1, 2], np.uint64)], np.array([1, 10]))
+    (numbers, second), counts = C.fold(*first, [np.array([7, 9], np.uint64), np.array([2, 4], np.uint64)], np.array([100, 5]))
+    (numbers, second), counts = C.merge([numbers, second], counts)
+    assert (numbers.tolist(), second.tolist(), counts.tolist()) == ([7, 7, 9], [1, 2, 4], [1, 110, 5])
+
+
+def test_folding_takes_little_memory_beside_the_filter():
+    size = 1 << 20
+    numbers = np.arange(0, 2 * size, 2, dtype=np.uint64)
+    held = [numbers, numbers.copy(), numbers.copy()], np.ones(size, np.int64)
+    more = np.arange(1, size // 2, 4, dtype=np.uint64)
+    tracemalloc.start()
+    C.fold(*held, [more, more, more], np.ones(len(more), np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # the new filter takes 36 MB; sorting old and new entries together would take over 100 MB
+    assert peak < 60 << 20

@@ -113,6 +113,22 @@ def merge(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarra
     return [c[starts] for c in ordered], np.add.reduceat(counts[order], starts) if len(order) else counts
 
 
+def fold(columns: list[np.ndarray], counts: np.ndarray, more: list[np.ndarray], more_counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """``merge`` of two results of ``merge``, of which the second is small. The first is copied column by column, not sorted again.
+
+    Different phrases with one number may leave a phrase with two counts, which a later ``merge`` adds up.
+    """
+    at = np.searchsorted(columns[0], more[0])
+    known = at < len(counts)
+    for column, added in zip(columns, more, strict=True):
+        known[known] = column[at[known]] == added[known]
+    counts[at[known]] += more_counts[known]
+    at, new = at[~known], ~known
+    for i, added in enumerate(more):
+        columns[i] = np.insert(columns[i], at, added[new])
+    return columns, np.insert(counts, at, more_counts[new])
+
+
 def _sieve(numbers: DataFrame) -> np.ndarray:
     """A bitmap of the leading bits of ``number``; its size does not depend on the table's."""
     place = F.shiftrightunsigned("number", 64 - SIEVE_BITS)
@@ -144,32 +160,38 @@ def _counted(texts: DataFrame, length: int, sieve: np.ndarray, words: int, least
         columns = [ids[at + i] for i in range(length)]
         return [quotients(columns), *columns[1:]]
 
-    def slices(columns: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
+    def slices(columns: list[np.ndarray], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         """A filter as one row per slice. Its number is the quotient; the row has remainders and counts."""
         where = (columns[0] >> np.uint64(64 - slice_bits)).astype(np.int64) if slice_bits else np.zeros(len(counts), np.int64)
-        remainder = columns[0] & np.uint64((1 << (64 - slice_bits)) - 1)
         numbers, starts = np.unique(where, return_index=True)
-        rows = []
-        for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(counts)], strict=True):
-            rows.append(b"".join(c[start:stop].tobytes() for c in (remainder, *columns[1:], counts)))
-        return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(rows, pa.binary())], names=["slice", "entries"])
+        stops = [*starts[1:].tolist(), len(counts)]
+        mask = np.uint64((1 << (64 - slice_bits)) - 1)
+        # a few batches, so that no second copy of the whole filter is made
+        step = -(-len(numbers) // 8)
+        for first in range(0, len(numbers), step):
+            rows = []
+            for start, stop in zip(starts[first : first + step].tolist(), stops[first : first + step], strict=True):
+                rows.append(b"".join([(columns[0][start:stop] & mask).tobytes(), *[c[start:stop].tobytes() for c in (*columns[1:], counts)]]))
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[first : first + step]), pa.array(rows, pa.binary())], names=["slice", "entries"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[list[np.ndarray], np.ndarray]] = []
-        size = merged_size = 0
+        held = [np.zeros(0, np.uint64)] * length, np.zeros(0, np.int64)
+        fresh: list[list[np.ndarray]] = []
+        size = 0
         for words, _ in _blocks(batches, seed):
             if len(words.ids) >= length:
-                found = phrases(words)
-                held.append((found, np.ones(len(found[0]), np.int64)))
-                size += len(found[0])
-            if size > max(2 * merged_size, FILTER_ENTRIES // 4):
-                held = [merge([np.concatenate(c) for c in zip(*[h[0] for h in held], strict=True)], np.concatenate([h[1] for h in held]))]
-                size = merged_size = len(held[0][1])
-                if size > FILTER_ENTRIES:
-                    yield slices(*held[0])
-                    held, size, merged_size = [], 0, 0
+                fresh.append(phrases(words))
+                size += len(fresh[-1][0])
+            if size > FILTER_ENTRIES // 4:
+                held = fold(*held, *merge([np.concatenate(c) for c in zip(*fresh, strict=True)], np.ones(size, np.int64)))
+                fresh, size = [], 0
+                if len(held[1]) > FILTER_ENTRIES:
+                    yield from slices(*held)
+                    held = [np.zeros(0, np.uint64)] * length, np.zeros(0, np.int64)
         if size:
-            yield slices(*merge([np.concatenate(c) for c in zip(*[h[0] for h in held], strict=True)], np.concatenate([h[1] for h in held])))
+            held = fold(*held, *merge([np.concatenate(c) for c in zip(*fresh, strict=True)], np.ones(size, np.int64)))
+        if len(held[1]):
+            yield from slices(*held)
 
     names = ["number", *[f"w{i + 1}" for i in range(length)], "n"]
 
