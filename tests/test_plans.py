@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from vaultline import jobs
-from vaultline.plans import gold
+from vaultline.plans import deliveries, gold
 from vaultline.plans.silver import cleanse
 from vaultline.schema import to_bronze
 
@@ -53,3 +53,11 @@ def test_bronze_then_silver_is_one_stage(spark):
         F.lit(None).cast("bigint").alias("login_frequency"), F.lit(None).cast("bigint").alias("session_duration"),
     )
     assert "Exchange" not in _plan(cleanse(to_bronze(df)))
+
+
+def test_repeated_lines_are_grouped_only_after_they_are_brought_together(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for df in (jobs.deduplicated_silver(spark, folder), deliveries.transactions_once(jobs.landing(spark, folder))):
+        plan = _plan(df).splitlines()
+        shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(timestamp" in line)
+        assert not [line for line in plan[shuffle:] if "Aggregate(key" in line and "risk_score" in line]

@@ -18,9 +18,18 @@ def _without_empty_texts(landing: DataFrame) -> DataFrame:
     return landing.withColumns({c: empty_as_null(F.col(f"`{c}`")) for c in texts})
 
 
+def _copies_together(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``lines`` with those that agree in ``columns`` in one partition.
+
+    Few lines have copies, so grouping them before they are sent out would sort all lines to save next to nothing.
+    """
+    return lines.repartition(*[F.col(f"`{c}`") for c in columns])
+
+
 def transactions_once(landing: DataFrame) -> DataFrame:
     """Silver rows with each transaction once: lines that agree in all columns but the source file are one."""
-    return cleanse(to_bronze(_without_empty_texts(landing).drop(SOURCE_FILE).distinct()))
+    lines = _without_empty_texts(landing).drop(SOURCE_FILE)
+    return cleanse(to_bronze(_copies_together(lines, lines.columns).distinct()))
 
 
 def deduplicated(landing: DataFrame, files: DataFrame) -> DataFrame:
@@ -34,7 +43,7 @@ def deduplicated(landing: DataFrame, files: DataFrame) -> DataFrame:
     arrivals = files.groupBy(F.col("file_name").alias(SOURCE_FILE)).agg(F.min("arrived_at").alias("_arrived"))
     arrival = F.struct(F.col("_arrived").isNull().alias("unlisted"), "_arrived", SOURCE_FILE)
     once = (
-        lines.join(arrivals, SOURCE_FILE, "left")
+        _copies_together(lines.join(arrivals, SOURCE_FILE, "left"), columns)
         .groupBy(*[F.col(f"`{c}`") for c in columns])
         .agg(F.count("*").alias("deliveries"), F.min(arrival)[SOURCE_FILE].alias("first_file"))
     )
