@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from helpers import arrow_rows, df_rows, same_rows
 from vaultline import jobs
 from vaultline import jobs_sql as SQL
-from vaultline.operators.timelines import with_past, with_series
+from vaultline.operators.timelines import with_neighbours, with_past, with_series
 from vaultline.plans import anomalies, behaviour, drift, repair, traits
 from vaultline.schema import CONTRACT_COLUMNS, SILVER_SCHEMA
 
@@ -140,3 +140,15 @@ def test_a_stored_anomaly_model_beats_the_most_frequent_value(spark, data_root,
     odd = silver(spark, [{}, {"risk_score": float("nan"), "location_region": "ATLANTIS"}])
     assert {r.predicted for r in anomalies.predict_anomaly(odd, model).collect()} <= {r.anomaly for r in counts}
     assert anomalies.train_anomaly_model(rows.limit(0)) is None
+
+
+def test_rows_without_a_neighbour_are_left_out(spark):
+    noon = START + dt.timedelta(hours=12)
+    # a pair at the gap, one alone, two on either side of midnight, and another wallet between the first two
+    at = {"a": [noon, noon + dt.timedelta(minutes=10), noon + dt.timedelta(minutes=21), START - dt.timedelta(minutes=4), START + dt.timedelta(minutes=4)]}
+    at["b"] = [noon + dt.timedelta(minutes=5), None]
+    rows = spark.createDataFrame([(w, t) for w, times in at.items() for t in times], "wallet string, at timestamp")
+    kept = with_neighbours(rows, "wallet", "at", 600)
+    assert kept.columns == ["wallet", "at"]
+    left = rows.where("at is not null").exceptAll(kept).select("wallet", F.unix_timestamp("at")).collect()
+    assert sorted(map(tuple, left)) == [("a", int(at["a"][2].timestamp())), ("b", int(at["b"][0].timestamp()))]

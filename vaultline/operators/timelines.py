@@ -55,6 +55,21 @@ def with_past(
     return found.unionByName(without.select("*", *[F.lit(0).cast(kinds[n]).alias(n) for n in added], F.lit(None).cast(kinds[latest]).alias(latest)))
 
 
+def with_neighbours(df: DataFrame, key: str, time: str, gap_seconds: int, span_seconds: int = 24 * HOUR) -> DataFrame:
+    """The rows of ``df`` that another row of the same ``key`` precedes or follows within ``gap_seconds``.
+
+    Rows that close to the edge of a span stay as well, since their neighbour may lie in the next one.
+    Rows with a null time are left out.
+    """
+    placed = _placed(df.where(F.col(time).isNotNull()), time, span_seconds)
+    gap, length = gap_seconds * 1_000_000, span_seconds * 1_000_000
+    timeline = Window.partitionBy(key, _SPAN).orderBy(_AT)
+    before, after = F.col(_AT) - F.lag(_AT).over(timeline), F.lead(_AT).over(timeline) - F.col(_AT)
+    inside = F.pmod(F.col(_AT), F.lit(length))
+    near = (before <= gap) | (after <= gap) | (inside <= gap) | (length - inside <= gap)
+    return placed.withColumn("__near", near).where("__near").select(*df.columns)
+
+
 def with_series(df: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, name: str = "series", span_seconds: int = HOUR) -> DataFrame:
     """``df`` with the number of the series that each row belongs to, counted per ``keys``.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.operators.timelines import with_past, with_series
+from vaultline.operators.timelines import with_neighbours, with_past, with_series
 from vaultline.plans.gold import SALE
+from vaultline.sources.checkpoints import materialised
 
 
 def sale_history(silver: DataFrame) -> DataFrame:
@@ -33,6 +34,9 @@ def payment_bursts(silver: DataFrame, gap_seconds: int = 600, least: int = 3) ->
     a sender are left out.
     """
     sent = silver.where("sending_address != ''").select(F.col("sending_address").alias("wallet"), "timestamp", "amount", "receiving_address")
+    if least > 1:
+        # most transactions stand alone; written once, since the steps below read the others several times
+        sent = materialised(with_neighbours(sent, "wallet", "timestamp", gap_seconds))
     series = with_series(sent, ["wallet"], "timestamp", gap_seconds)
     # summed per receiver first: the distinct count of a busy wallet becomes a plain one
     per_receiver = series.groupBy("wallet", "series", "receiving_address").agg(
