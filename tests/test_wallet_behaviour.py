@@ -152,3 +152,12 @@ def test_rows_without_a_neighbour_are_left_out(spark):
     assert kept.columns == ["wallet", "at"]
     left = rows.where("at is not null").exceptAll(kept).select("wallet", F.unix_timestamp("at")).collect()
     assert sorted(map(tuple, left)) == [("a", int(at["a"][2].timestamp())), ("b", int(at["b"][0].timestamp()))]
+
+
+def test_a_past_is_summed_from_the_rows_before_columns_were_added(spark):
+    rows = spark.createDataFrame([(k, START + dt.timedelta(hours=h)) for k in "ab" for h in range(0, 90, 7)], "wallet string, at timestamp")
+    made = with_past(rows, "wallet", "at", {"first": F.col("wallet") == "a"}, {}, "first_last")
+    plain, sourced = (with_past(made, "wallet", "at", {"second": F.lit(True)}, {}, "second_last", source=source) for source in (None, rows))
+    assert same_rows(df_rows(plain), df_rows(sourced))
+    spans = sourced._jdf.queryExecution().optimizedPlan().toString().count("Join Inner")
+    assert spans < plain._jdf.queryExecution().optimizedPlan().toString().count("Join Inner")

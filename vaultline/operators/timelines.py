@@ -29,19 +29,25 @@ def with_past(
     sums: dict[str, Column],
     latest: str,
     span_seconds: int = 24 * HOUR,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with a summary of the rows of the same ``key`` and a smaller ``time``.
 
     ``counts`` maps new columns to conditions whose rows are counted, ``sums`` to numbers that are added
     up (nulls as 0), and ``latest`` is the greatest time. Rows of the same instant belong to no past.
     Rows with a null key or time have no past: counts and sums are 0, and ``latest`` is null.
+
+    ``df`` is read twice. If it took work to make, give as ``source`` the same rows as they were before; the
+    second reading then uses those.
     """
-    known = df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    placed = _placed(known, time, span_seconds)
     added = {**{n: F.coalesce(c, F.lit(False)).cast("bigint") for n, c in counts.items()}, **{n: F.coalesce(c, F.lit(0.0)) for n, c in sums.items()}}
-    placed = placed.withColumns({f"__{n}": c for n, c in added.items()})
 
-    spans = placed.groupBy(key, _SPAN).agg(*[F.sum(f"__{n}").alias(f"__{n}") for n in added], F.max(time).alias("__last"))
+    def prepared(rows: DataFrame) -> DataFrame:
+        known = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+        return _placed(known, time, span_seconds).withColumns({f"__{n}": c for n, c in added.items()})
+
+    placed = prepared(df)
+    spans = (placed if source is None else prepared(source)).groupBy(key, _SPAN).agg(*[F.sum(f"__{n}").alias(f"__{n}") for n in added], F.max(time).alias("__last"))
     earlier = Window.partitionBy(key).orderBy(_SPAN).rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(key, _SPAN, *[F.sum(f"__{n}").over(earlier).alias(f"__earlier_{n}") for n in added], F.max("__last").over(earlier).alias("__earlier_last"))
 

@@ -19,11 +19,17 @@ def sale_history(silver: DataFrame) -> DataFrame:
     """
     rows = silver.select("timestamp", "sending_address", "receiving_address", "amount", "transaction_type", "anomaly")
     rows = rows.withColumns({side: F.nullif(F.col(f"{verb}_address"), F.lit("")) for side, verb in (("sender", "sending"), ("receiver", "receiving"))})
+    rows = rows.withColumn("sale", F.coalesce(F.col("transaction_type") == SALE, F.lit(False)))
+    # of other transactions, each side needs only what it counts
+    found = rows.withColumns({c: F.when(F.col("sale"), F.col(c)) for c in ("sending_address", "receiving_address", "receiver")})
+    others = rows.where(~F.col("sale")).select("receiver", "timestamp", "amount", "anomaly", "sale")
     for side in ("sender", "receiver"):
+        if side == "receiver":
+            found = found.unionByName(others, allowMissingColumns=True)
         counts = {f"{side}_count": F.lit(True), f"{side}_high_risk": F.col("anomaly") == "HIGH_RISK"}
-        rows = with_past(rows, side, "timestamp", counts, {f"{side}_amount": F.col("amount")}, f"{side}_last")
+        found = with_past(found, side, "timestamp", counts, {f"{side}_amount": F.col("amount")}, f"{side}_last", source=rows).where("sale")
     past = [f"{side}_{what}" for side in ("sender", "receiver") for what in ("count", "amount", "high_risk", "last")]
-    return rows.where(F.col("transaction_type") == SALE).select("timestamp", "sending_address", "receiving_address", "amount", *past)
+    return found.select("timestamp", "sending_address", "receiving_address", "amount", *past)
 
 
 def payment_bursts(silver: DataFrame, gap_seconds: int = 600, least: int = 3) -> DataFrame:
