@@ -161,3 +161,12 @@ def test_a_past_is_summed_from_the_rows_before_columns_were_added(spark):
     assert same_rows(df_rows(plain), df_rows(sourced))
     spans = sourced._jdf.queryExecution().optimizedPlan().toString().count("Join Inner")
     assert spans < plain._jdf.queryExecution().optimizedPlan().toString().count("Join Inner")
+
+
+def test_the_anomaly_tree_learns_from_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(anomalies, "PARTITION_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 2)
+    small = anomalies._in_small_parts(rows, 1000)
+    assert small.rdd.getNumPartitions() == 10
+    assert max(small.rdd.glom().map(len).collect()) <= 110
+    assert anomalies._in_small_parts(spark.range(0, 1000, 1, 16), 1000).rdd.getNumPartitions() == 16
