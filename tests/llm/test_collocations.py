@@ -8,8 +8,10 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from vaultline.llm import collocations as C
+from vaultline.llm.text_arrays import BLOCK_BYTES, powers
 
 SCHEMA = "doc_id long, text string, lang string, n string, word string"
 COLUMNS = ["grp", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -112,3 +114,15 @@ def test_folding_takes_little_memory_beside_the_filter():
     tracemalloc.stop()
     # the new filter takes 36 MB; sorting old and new entries together would take over 100 MB
     assert peak < 60 << 20
+
+
+def test_texts_take_little_memory_beside_a_filter():
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 1000), pa.array(["some words of a text " * 200] * 1000)], names=["grp", "text"])
+    powers(BLOCK_BYTES + 1)  # kept for all blocks of a process
+    tracemalloc.start()
+    for _ in C._blocks(iter([batch]), 0, C.FILTER_BLOCK_BYTES):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # 4 MB of text; blocks of the usual size would take over 60 MB
+    assert peak < 30 << 20

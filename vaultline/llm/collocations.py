@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.text_arrays import BYTE_CODES, MULTIPLIERS, mixed, span_hashes, text_blocks, token_spans
+from vaultline.llm.text_arrays import BLOCK_BYTES, BYTE_CODES, MULTIPLIERS, mixed, span_hashes, text_blocks, token_spans
 from vaultline.sources.checkpoints import materialised
 
 NO_GROUP = "und"
 #: Phrases that a task's filter holds before it is passed on, and words of the corpus per slice.
-FILTER_ENTRIES, SLICE_WORDS = 1 << 21, 1 << 20
+FILTER_ENTRIES, SLICE_WORDS = 1 << 20, 1 << 20
+#: Bytes of text taken at a time beside a filter. The arrays made of them are many times as large.
+FILTER_BLOCK_BYTES = 1 << 19
 #: Bits of the bitmap of frequent parts.
 SIEVE_BITS = 26
 
@@ -65,10 +67,10 @@ class _Words:
         return pa.LargeStringArray.from_buffers(len(chosen), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[_Words, list[str]]]:
+def _blocks(batches: Iterator[pa.RecordBatch], seed: int, limit: int = BLOCK_BYTES) -> Iterator[tuple[_Words, list[str]]]:
     for batch in batches:
         groups = batch.column(0).fill_null(NO_GROUP).to_pylist()
-        for block in text_blocks(batch.column(1)):
+        for block in text_blocks(batch.column(1), limit):
             yield _Words(block, groups, seed), groups
 
 
@@ -178,7 +180,7 @@ def _counted(texts: DataFrame, length: int, sieve: np.ndarray, words: int, least
         held = [np.zeros(0, np.uint64)] * length, np.zeros(0, np.int64)
         fresh: list[list[np.ndarray]] = []
         size = 0
-        for words, _ in _blocks(batches, seed):
+        for words, _ in _blocks(batches, seed, FILTER_BLOCK_BYTES):
             if len(words.ids) >= length:
                 fresh.append(phrases(words))
                 size += len(fresh[-1][0])
