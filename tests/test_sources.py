@@ -101,6 +101,21 @@ def test_landing_binds_columns_by_header_name(spark, landing):
     assert all(r.ip_prefix == "172.160" and r.channel == "web" for r in rows.values())
 
 
+def test_lines_are_not_sorted_to_find_the_header(spark, landing):
+    root, manifest = landing
+    plan = read_landing_text(spark, root, manifest)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan csv" in plan and "SortAggregate" not in plan
+
+
+def test_quoted_and_bare_empty_values_are_null(spark, tmp_path):
+    header = [*CONTRACT_COLUMNS]
+    # a made-up file whose header and values are partly in quotes
+    first = ",".join(f'"{c}"' if i % 2 else c.upper() for i, c in enumerate(header))
+    (tmp_path / "tx+1 %.csv").write_text(f'\n{first}\n1,"",,"a,b"{"," * (len(header) - 4)}\n', encoding="utf-8")
+    row = read_landing_text(spark, str(tmp_path), [{"file_name": "tx+1 %.csv", "delimiter": ",", "header": header}]).collect()
+    assert [tuple(r) for r in row] == [("1", None, None, "a,b", *[None] * (len(header) - 4), "tx+1 %.csv")]
+
+
 def test_missing_column_fails_before_reading(spark, landing):
     root, manifest = landing
     broken = [dict(manifest[0], header=[c for c in manifest[0]["header"] if c != "risk_score"])]

@@ -21,7 +21,8 @@ from vaultline.sources.dropped import layouts, read_lines
 SOURCE_FILE = "src_file"
 
 # Reader options for RFC 4180 style files: a doubled quote escapes a quote inside a quoted field.
-# Values keep their edge spaces; a malformed line fails the read instead of being dropped.
+# Values keep their edge spaces, and empty ones are read as null, quoted or not; a malformed line fails
+# the read instead of being dropped.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -57,8 +58,8 @@ def validate_headers(manifest: Sequence, required: Sequence[str] = CONTRACT_COLU
         require_columns(row["header"], required, where=f"landing file {row['file_name']}")
 
 
-def source_file(landing_root: str) -> F.Column:
-    """The landing file of a line: the first path element below the landing root."""
+def source_file(landing_root: str, path: str = "_metadata.file_path") -> F.Column:
+    """The landing file of a line: the first path element below the landing root in the column ``path``."""
     root = landing_root.rstrip("/")
     if "://" in root:
         root = "/" + root.split("://", 1)[1].split("/", 1)[-1]
@@ -66,27 +67,40 @@ def source_file(landing_root: str) -> F.Column:
         root = root[len("file:") :]
     pattern = r"\Q" + root + r"/\E([^/]+)"
     # The path is percent-encoded, except that a plus sign stands for itself.
-    return F.url_decode(F.replace(F.regexp_extract(F.col("_metadata.file_path"), pattern, 1), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.regexp_extract(F.col(path), pattern, 1), F.lit("+"), F.lit("%2B")))
 
 
-def _checked_places(spark: SparkSession, landing_root: str, delimiter: str, rows: Sequence, columns: Sequence[str]) -> DataFrame:
-    """Per landing file, the place of each of ``columns`` in its lines (-1: not there).
+def _checked_parts(spark: SparkSession, landing_root: str, delimiter: str, rows: Sequence, columns: Sequence[str]) -> DataFrame:
+    """Per part of a landing file, its path, its landing file and the place of each of ``columns`` in its lines (-1: not there).
 
-    Reading fails when the first line of a file is not the header that the manifest gives.
+    Reading fails when the first line of a part is not the header that the manifest gives.
     """
     places = [(r["file_name"], list(r["header"]), [r["header"].index(c) if c in r["header"] else -1 for c in columns]) for r in rows]
     listed = spark.createDataFrame(places, f"{SOURCE_FILE} STRING, header ARRAY<STRING>, places ARRAY<INT>")
-    lines = spark.read.text([file_path(landing_root, r["file_name"]) for r in rows], recursiveFileLookup=True)
-    lines = lines.where("_metadata.file_block_start = 0 and trim(value) != ''")
-    lines = lines.select("value", F.col("_metadata.file_path").alias("part"), source_file(landing_root).alias(SOURCE_FILE), F.monotonically_increasing_id().alias("id"))
-    first = lines.groupBy("part", SOURCE_FILE).agg(F.min_by("value", "id").alias("first"))
+    paths = [file_path(landing_root, r["file_name"]) for r in rows]
+    # the landing file is worked out once per part, not for each line; without its content, no file is opened for this
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select(F.col("_metadata.file_path").alias("part"))
+    parts = parts.withColumn(SOURCE_FILE, source_file(landing_root, "part")).join(F.broadcast(listed), SOURCE_FILE)
+
     names = [f"_{i}" for i in range(len(rows[0]["header"]))]
-    split = F.from_csv("first", ", ".join(f"{n} STRING" for n in names), {"sep": delimiter, "quote": '"', "escape": '"'})
-    found = first.select(SOURCE_FILE, split.alias("found")).select(SOURCE_FILE, F.array(*[F.col("found")[n] for n in names]).alias("found"))
-    same = F.lower(F.array_join("found", delimiter, "")) == F.lower(F.array_join("header", delimiter, ""))
+    split = F.from_csv("value", ", ".join(f"{n} STRING" for n in names), {"sep": delimiter, "quote": '"', "escape": '"'})
+
+    def bare(text):
+        return F.lower(F.replace(text, F.lit('"'), F.lit("")))
+
+    header = F.array_join("header", delimiter)
+    expected = parts.select("part", F.lower(header).alias("header"), bare(header).alias("bare"))
+    # only lines that begin like the header, and equal it but for quotes, are split
+    alike = F.startswith("bare", bare(F.left("value", F.lit(8)))) & (bare(F.col("value")) == F.col("bare"))
+    same = F.when(alike, F.lower(F.array_join(F.array(*[split[n] for n in names]), delimiter)) == F.col("header"))
+    lines = spark.read.text(paths, recursiveFileLookup=True).where("_metadata.file_block_start = 0 and trim(value) != ''")
+    lines = lines.select("value", F.col("_metadata.file_path").alias("part"), F.monotonically_increasing_id().alias("id"))
+    # the smallest number is that of the first line, and it is odd if that line is not the header
+    number = F.col("id") * 2 + F.when(same, 0).otherwise(1)
+    first = lines.join(F.broadcast(expected), "part").groupBy("part").agg(F.min(number).alias("first"))
     message = F.concat(F.lit("the first line is not the listed header in landing file "), SOURCE_FILE)
-    checked = found.join(listed, SOURCE_FILE).groupBy(SOURCE_FILE, "places").agg(F.bool_and(same).alias("same"))
-    return checked.select(SOURCE_FILE, F.when(F.col("same"), F.col("places")).otherwise(F.raise_error(message)).alias("places"))
+    checked = F.when(F.col("first") % 2 == 1, F.raise_error(message)).otherwise(F.col("places"))
+    return parts.join(first, "part", "left").select("part", SOURCE_FILE, checked.alias("places"))
 
 
 def _read_shape(spark: SparkSession, landing_root: str, delimiter: str, rows: Sequence, columns: Sequence[str]) -> DataFrame:
@@ -94,9 +108,9 @@ def _read_shape(spark: SparkSession, landing_root: str, delimiter: str, rows: Se
     names = [f"_{i}" for i in range(len(rows[0]["header"]))]
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     reader = spark.read.options(**CSV_OPTIONS).option("sep", delimiter).schema(schema)
-    lines = reader.csv([file_path(landing_root, r["file_name"]) for r in rows]).select(F.array(*names).alias("cells"), source_file(landing_root).alias(SOURCE_FILE))
-    placed = lines.join(F.broadcast(_checked_places(spark, landing_root, delimiter, rows, columns)), SOURCE_FILE)
-    return placed.select(*[F.get("cells", F.col("places")[i]).alias(c) for i, c in enumerate(columns)], SOURCE_FILE)
+    lines = reader.csv([file_path(landing_root, r["file_name"]) for r in rows]).select(F.array(*names).alias("cells"), F.col("_metadata.file_path").alias("part"))
+    placed = lines.join(F.broadcast(_checked_parts(spark, landing_root, delimiter, rows, columns)), "part")
+    return placed.select(*[F.get("cells", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(columns)], SOURCE_FILE)
 
 
 def archive_columns(manifest: Sequence) -> list[str]:
@@ -130,7 +144,7 @@ def _read_files(spark: SparkSession, landing_root: str, rows: Sequence, columns:
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType(), True) for c in [*columns, SOURCE_FILE]]))
-    return out.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns], SOURCE_FILE)
+    return out
 
 
 def read_landing_inferred(spark: SparkSession, landing_root: str, manifest: DataFrame | Sequence | None = None) -> DataFrame:
